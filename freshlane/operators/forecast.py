@@ -166,3 +166,92 @@ def apply_predictions(gold: DataFrame, silver: DataFrame) -> DataFrame:
         for c in GOLD_COLUMNS
     ]
     return joined.select(*cols, matched.alias("_updated"))
+
+
+# Reference SQL (DuckDB) of the pair history summary over ``silver_reports``.
+PAIR_LAST_TWO_TREND_SQL = """
+WITH r AS (
+  SELECT vegetable, top_district, report_date, wastage_percent,
+         row_number() OVER (PARTITION BY vegetable, top_district
+                            ORDER BY report_date DESC NULLS LAST, bronze_id DESC NULLS LAST,
+                                     id DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY vegetable, top_district) AS n
+  FROM silver_reports
+), p AS (
+  SELECT vegetable, top_district, CAST(max(n) AS BIGINT) AS rows,
+         max(CASE WHEN rn = 1 THEN report_date END) AS last_date,
+         max(CASE WHEN rn = 1 THEN wastage_percent END) AS last_percent,
+         max(CASE WHEN rn = 2 THEN wastage_percent END) AS previous_percent
+  FROM r GROUP BY vegetable, top_district
+)
+SELECT *,
+       CASE WHEN rows < 2 THEN 'stable'
+            WHEN CAST(last_percent AS DOUBLE) > CAST(previous_percent AS DOUBLE) * CAST(1.1 AS DOUBLE)
+              THEN 'increasing'
+            WHEN CAST(last_percent AS DOUBLE) < CAST(previous_percent AS DOUBLE) * CAST(0.9 AS DOUBLE)
+              THEN 'decreasing'
+            ELSE 'stable' END AS trend
+FROM p
+"""
+
+
+def _forecast_sql() -> str:
+    from freshlane.operators.gold import GOLD_THRESHOLD_SQL
+
+    return f"""
+WITH g AS ({GOLD_THRESHOLD_SQL}),
+t AS ({PAIR_LAST_TWO_TREND_SQL}),
+j AS (
+  SELECT g.*, t.rows AS pair_rows, t.trend AS pair_trend,
+         CAST(g.avg_wastage_percent AS DOUBLE) AS x
+  FROM g LEFT JOIN t
+    ON g.vegetable IS NOT DISTINCT FROM t.vegetable
+   AND g.top_district IS NOT DISTINCT FROM t.top_district
+)
+SELECT report_date, vegetable, top_district, total_production_kg, total_wasted_kg,
+       avg_wastage_percent, total_wastage_cost, avg_farmer_price, avg_market_price, avg_price_gap,
+       CASE WHEN coalesce(pair_rows, 0) < 2 THEN CAST(0 AS DECIMAL(5,2))
+            WHEN x IS NULL THEN NULL
+            WHEN pair_trend = 'increasing'
+              THEN CAST(CAST(least(x * CAST(1.05 AS DOUBLE), CAST(100 AS DOUBLE)) AS VARCHAR) AS DECIMAL(5,2))
+            WHEN pair_trend = 'decreasing'
+              THEN CAST(CAST(greatest(x * CAST(0.95 AS DOUBLE), CAST(0 AS DOUBLE)) AS VARCHAR) AS DECIMAL(5,2))
+            ELSE CAST(CAST(x AS VARCHAR) AS DECIMAL(5,2)) END AS predicted_wastage_next_week,
+       CASE WHEN coalesce(pair_rows, 0) < 2 THEN 'stable' ELSE pair_trend END AS wastage_trend,
+       CASE WHEN coalesce(pair_rows, 0) < 2 THEN 'low'
+            WHEN x > 40 THEN 'high'
+            WHEN x > 25 AND pair_trend = 'increasing' THEN 'medium' ELSE 'low' END AS risk_level,
+       utilization_potential_kg, potential_savings, recommendation_text, records_aggregated
+FROM j
+"""
+
+
+# Reference SQL (DuckDB) of the forecast rebuild from ``silver_reports``.
+GOLD_FORECAST_SQL = _forecast_sql()
+
+# Reference SQL (DuckDB) of the by-key update of the published ``gold_metrics``.
+FORECAST_UPDATE_SQL = f"""
+WITH t AS ({PAIR_LAST_TWO_TREND_SQL}),
+j AS (
+  SELECT g.*, t.trend AS pair_trend, CAST(g.avg_wastage_percent AS DOUBLE) AS x
+  FROM gold_metrics g LEFT JOIN (SELECT * FROM t WHERE rows >= 2) t
+    ON g.vegetable IS NOT DISTINCT FROM t.vegetable
+   AND g.top_district IS NOT DISTINCT FROM t.top_district
+)
+SELECT id, report_date, vegetable, top_district, total_production_kg, total_wasted_kg,
+       avg_wastage_percent, total_wastage_cost, avg_farmer_price, avg_market_price, avg_price_gap,
+       CASE WHEN pair_trend IS NULL THEN predicted_wastage_next_week
+            WHEN x IS NULL THEN NULL
+            WHEN pair_trend = 'increasing'
+              THEN CAST(CAST(least(x * CAST(1.05 AS DOUBLE), CAST(100 AS DOUBLE)) AS VARCHAR) AS DECIMAL(5,2))
+            WHEN pair_trend = 'decreasing'
+              THEN CAST(CAST(greatest(x * CAST(0.95 AS DOUBLE), CAST(0 AS DOUBLE)) AS VARCHAR) AS DECIMAL(5,2))
+            ELSE CAST(CAST(x AS VARCHAR) AS DECIMAL(5,2)) END AS predicted_wastage_next_week,
+       coalesce(pair_trend, wastage_trend) AS wastage_trend,
+       CASE WHEN pair_trend IS NULL THEN risk_level
+            WHEN x > 40 THEN 'high'
+            WHEN x > 25 AND pair_trend = 'increasing' THEN 'medium' ELSE 'low' END AS risk_level,
+       utilization_potential_kg, potential_savings, recommendation_text, calculated_at,
+       records_aggregated
+FROM j
+"""

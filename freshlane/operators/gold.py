@@ -114,3 +114,63 @@ def threshold_gold(silver: DataFrame, calculated_at: Column | None = None,
             continue
         cols.append(values[c].alias(c) if c in values else F.col(c))
     return rolled.select(*cols)
+
+
+def _weekly_sql(source: str) -> str:
+    """Reference SQL (DuckDB) of the threshold weekly rollup over ``source``.
+
+    Means are computed on integer hundredths and rounded half away from zero.
+    """
+    return f"""
+WITH g AS (
+  SELECT CAST(date_trunc('week', report_date) AS DATE) AS report_date, vegetable, top_district,
+         sum(production_kg) AS prod, sum(wasted_kg) AS waste, sum(total_wastage_cost) AS cost,
+         sum(CAST(wastage_percent * 100 AS BIGINT)) AS pct_i, count(wastage_percent) AS pct_n,
+         sum(CAST(farmer_price * 100 AS BIGINT)) AS fp_i, count(farmer_price) AS fp_n,
+         sum(CAST(market_price * 100 AS BIGINT)) AS mp_i, count(market_price) AS mp_n,
+         sum(CAST(price_gap_market_farmer * 100 AS BIGINT)) AS gap_i,
+         count(price_gap_market_farmer) AS gap_n,
+         count(*) AS records_aggregated
+  FROM {source}
+  GROUP BY ALL
+)
+SELECT report_date, vegetable, top_district,
+       CAST(prod AS DECIMAL(22,2)) AS total_production_kg,
+       CAST(waste AS DECIMAL(22,2)) AS total_wasted_kg,
+       CAST(CASE WHEN pct_n > 0 THEN CAST(sign(pct_i) * ((2 * abs(pct_i) + pct_n) // (2 * pct_n)) AS DECIMAL(38,0)) * 0.01 END
+            AS DECIMAL(5,2)) AS avg_wastage_percent,
+       CAST(cost AS DECIMAL(22,2)) AS total_wastage_cost,
+       CAST(CASE WHEN fp_n > 0 THEN CAST(sign(fp_i) * ((2 * abs(fp_i) + fp_n) // (2 * fp_n)) AS DECIMAL(38,0)) * 0.01 END
+            AS DECIMAL(8,2)) AS avg_farmer_price,
+       CAST(CASE WHEN mp_n > 0 THEN CAST(sign(mp_i) * ((2 * abs(mp_i) + mp_n) // (2 * mp_n)) AS DECIMAL(38,0)) * 0.01 END
+            AS DECIMAL(8,2)) AS avg_market_price,
+       CAST(CASE WHEN gap_n > 0 THEN CAST(sign(gap_i) * ((2 * abs(gap_i) + gap_n) // (2 * gap_n)) AS DECIMAL(38,0)) * 0.01 END
+            AS DECIMAL(8,2)) AS avg_price_gap,
+       CAST(0 AS DECIMAL(5,2)) AS predicted_wastage_next_week,
+       'stable' AS wastage_trend,
+       CASE WHEN pct_n > 0 AND pct_i > 4000 * pct_n THEN 'high'
+            WHEN pct_n > 0 AND pct_i > 2500 * pct_n THEN 'medium' ELSE 'low' END AS risk_level,
+       CAST(round(CAST(waste AS DECIMAL(38,2)) * 0.7, 2) AS DECIMAL(22,2)) AS utilization_potential_kg,
+       CAST(round(CAST(cost AS DECIMAL(38,2)) * 0.7, 2) AS DECIMAL(22,2)) AS potential_savings,
+       CASE WHEN pct_n > 0 AND pct_i > 4000 * pct_n
+              THEN 'Immediate action needed: High wastage detected'
+            WHEN pct_n > 0 AND pct_i > 2500 * pct_n
+              THEN 'Optimization opportunity: Moderate wastage'
+            ELSE 'Good performance: Low wastage levels' END AS recommendation_text,
+       CAST(records_aggregated AS BIGINT) AS records_aggregated
+FROM g
+"""
+
+
+# Reference SQL (DuckDB) of the threshold rebuild from ``silver_reports``.
+GOLD_THRESHOLD_SQL = _weekly_sql("silver_reports")
+
+
+def _weekly_from_bronze_sql() -> str:
+    from freshlane.operators.silver import SILVER_RECOMPUTED_SQL
+
+    return _weekly_sql(f"({SILVER_RECOMPUTED_SQL}) AS cleaned")
+
+
+# Reference SQL (DuckDB): bronze cleaned by the recomputed rules, rolled up by week.
+WEEKLY_RISK_FROM_BRONZE_SQL = _weekly_from_bronze_sql()
