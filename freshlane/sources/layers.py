@@ -72,6 +72,10 @@ def refresh_layer(df: DataFrame, root: str, name: str) -> tuple[DataFrame, int]:
     return spark.table(name), written
 
 
+def _quote(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def create_layers(spark: SparkSession, location: str, database: str = "freshlane",
                   replace: bool = False) -> DataFrame:
     """Create the bronze, silver and gold tables, with comments, if absent.
@@ -84,11 +88,11 @@ def create_layers(spark: SparkSession, location: str, database: str = "freshlane
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
         cols = ",\n  ".join(
-            f"`{n}` {t.simpleString()} COMMENT '{c}'" for n, t, c in spec
+            f"`{n}` {t.simpleString()} COMMENT '{_quote(c)}'" for n, t, c in spec
         )
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{table} (\n  {cols}\n) USING parquet "
-            f"COMMENT '{comment}' LOCATION '{location.rstrip('/')}/{database}.db/{table}'"
+            f"COMMENT '{_quote(comment)}' LOCATION '{location.rstrip('/')}/{database}.db/{table}'"
         )
     rows = []
     for table in LAYER_SPECS:
