@@ -305,3 +305,174 @@ def kpi_snapshot(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataF
         F.col("avg_wastage").alias("value"),
     )
     return counts.unionByName(kpis).unionByName(top)
+
+
+# --- Reference SQL (DuckDB dialect) over the layer tables --------------------
+# Means and percents are computed on integers and rounded half away from
+# zero, because DuckDB divides decimals in doubles.
+
+def _mean2(col: str) -> str:
+    """Exact mean of a decimal(18,6) column rounded to 2 places, as DuckDB SQL."""
+    s = f"sum(CAST(CAST({col} AS DECIMAL(38,6)) * 1000000 AS HUGEINT))"
+    d = f"(count({col}) * 10000)"
+    return (f"CAST(CASE WHEN count({col}) > 0 THEN CAST(sign({s}) * ((2 * abs({s}) + {d}) "
+            f"// (2 * {d})) AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(8,2))")
+
+
+def _complete2(col: str) -> str:
+    return (f"CAST(CASE WHEN count(*) > 0 THEN CAST((2 * count({col}) * 10000 + count(*)) "
+            f"// (2 * count(*)) AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(5,2))")
+
+
+LAYER_COUNTS_SQL = """
+SELECT 'bronze' AS layer, count(*) AS row_count FROM bronze_reports
+UNION ALL SELECT 'silver', count(*) FROM silver_reports
+UNION ALL SELECT 'gold', count(*) FROM gold_metrics
+"""
+
+LAYERS_POPULATED_SQL = f"""
+SELECT layer, row_count, CASE WHEN layer = 'gold' THEN true ELSE row_count > 0 END AS ok
+FROM ({LAYER_COUNTS_SQL}) AS c
+"""
+
+DISTINCT_COUNTS_SQL = """
+SELECT count(DISTINCT vegetable) AS vegetables, count(DISTINCT top_district) AS districts
+FROM bronze_reports
+"""
+
+DATE_SPAN_SQL = """
+SELECT min(report_date) AS min_date, max(report_date) AS max_date,
+       CAST(max(report_date) - min(report_date) AS INTEGER) AS days
+FROM bronze_reports
+"""
+
+MEAN_WASTAGE_SQL = f"SELECT {_mean2('wastage_percent')} AS avg_wastage FROM bronze_reports"
+
+COMPLETENESS_SQL = f"""
+SELECT {_complete2('vegetable')} AS vegetable_complete,
+       {_complete2('wastage_percent')} AS wastage_complete,
+       {_complete2('market_price')} AS price_complete
+FROM bronze_reports
+"""
+
+LOAD_VERIFICATION_SQL = f"""
+SELECT count(*) AS total_records, count(DISTINCT vegetable) AS unique_vegetables,
+       count(DISTINCT top_district) AS unique_districts,
+       {_mean2('wastage_percent')} AS avg_wastage, count(*) = 600 AS matches_expected
+FROM bronze_reports
+"""
+
+QUALITY_REPORT_SQL = f"""
+SELECT count(*) AS total_records, count(DISTINCT vegetable) AS unique_vegetables,
+       count(DISTINCT top_district) AS unique_districts,
+       min(report_date) AS min_date, max(report_date) AS max_date,
+       {_mean2('wastage_percent')} AS avg_wastage,
+       {_complete2('vegetable')} AS vegetable_complete,
+       {_complete2('wastage_percent')} AS wastage_complete,
+       {_complete2('market_price')} AS price_complete
+FROM bronze_reports
+"""
+
+ITEM_PROFILE_SQL = f"""
+SELECT vegetable, count(*) AS record_count, {_mean2('wastage_percent')} AS avg_wastage,
+       {_mean2('market_price')} AS avg_price
+FROM bronze_reports GROUP BY vegetable
+ORDER BY record_count DESC, vegetable ASC NULLS FIRST
+"""
+
+ITEM_COUNTS_SQL = """
+SELECT vegetable, count(*) AS record_count FROM bronze_reports
+WHERE vegetable IS NOT NULL GROUP BY vegetable ORDER BY record_count DESC, vegetable
+"""
+
+ITEM_SHARES_SQL = """
+SELECT vegetable, count(*) AS record_count,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share
+FROM bronze_reports WHERE vegetable IS NOT NULL GROUP BY vegetable
+"""
+
+DAILY_VOLUME_SQL = """
+SELECT report_date, count(*) AS record_count FROM bronze_reports
+WHERE report_date IS NOT NULL GROUP BY report_date ORDER BY report_date
+"""
+
+DISTINCT_ITEMS_SQL = """
+SELECT DISTINCT vegetable FROM bronze_reports WHERE vegetable IS NOT NULL ORDER BY vegetable
+"""
+
+PREVIEW_ROWS_SQL = "SELECT * FROM bronze_reports ORDER BY id LIMIT 15"
+
+TOP_DISTRICTS_SQL = f"""
+SELECT top_district, TRY_CAST(round(sum(CAST(wasted_kg AS DECIMAL(38,6))), 2) AS DECIMAL(22,2))
+         AS total_wasted_kg,
+       count(*) AS record_count, {_mean2('wastage_percent')} AS avg_wastage
+FROM bronze_reports GROUP BY top_district
+ORDER BY total_wasted_kg DESC NULLS FIRST, top_district ASC NULLS FIRST LIMIT 5
+"""
+
+FILTERED_VIEW_SQL = """
+SELECT * FROM silver_reports
+WHERE vegetable = 'Tomato' AND report_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+"""
+
+SILVER_STATS_SQL = """
+SELECT count(*) AS total_silver, count(*) FILTER (WHERE is_data_complete) AS complete_records,
+       count(*) FILTER (WHERE is_high_wastage) AS high_wastage_records,
+       avg(data_quality_score) AS avg_quality_score
+FROM silver_reports
+"""
+
+WASTAGE_SANITY_SQL = """
+SELECT checked, out_of_range, positive_mean,
+       out_of_range = 0 AND (positive_mean IS NULL OR positive_mean BETWEEN 0 AND 100) AS passed
+FROM (
+  SELECT count(wastage_percent) AS checked,
+         count(*) FILTER (WHERE wastage_percent < 0 OR wastage_percent > 100) AS out_of_range,
+         avg(CAST(wastage_percent AS DOUBLE)) FILTER (WHERE wastage_percent > 0) AS positive_mean
+  FROM silver_reports
+) AS s
+"""
+
+WASTAGE_KPIS_SQL = """
+SELECT CASE WHEN coalesce(m, 0) <> 0 THEN m ELSE 0 END AS avg_wastage_percent,
+       CASE WHEN coalesce(m, 0) <> 0 THEN mx END AS max_wastage_percent,
+       CAST(CASE WHEN coalesce(m, 0) <> 0 THEN coalesce(c, 0) ELSE 0 END AS DECIMAL(22,2))
+         AS total_wastage_cost
+FROM (
+  SELECT avg(CAST(wastage_percent AS DOUBLE)) AS m, max(wastage_percent) AS mx,
+         sum(total_wastage_cost) AS c
+  FROM silver_reports WHERE wastage_percent > 0
+) AS k
+"""
+
+TOP_ITEMS_SQL = """
+SELECT vegetable, avg(CAST(wastage_percent AS DOUBLE)) AS avg_wastage
+FROM silver_reports GROUP BY vegetable
+ORDER BY avg_wastage DESC NULLS FIRST, vegetable ASC NULLS FIRST LIMIT 3
+"""
+
+GOLD_STATS_SQL = """
+SELECT total_metrics,
+       CAST(CASE WHEN n > 0 THEN CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01
+            END AS DECIMAL(5,2)) AS avg_wastage,
+       high_risk_records, medium_risk_records
+FROM (
+  SELECT count(*) AS total_metrics, sum(CAST(avg_wastage_percent * 100 AS BIGINT)) AS s,
+         count(avg_wastage_percent) AS n,
+         count(*) FILTER (WHERE risk_level = 'high') AS high_risk_records,
+         count(*) FILTER (WHERE risk_level = 'medium') AS medium_risk_records
+  FROM gold_metrics
+) AS g
+"""
+
+KPI_SNAPSHOT_SQL = f"""
+SELECT layer || '_layer_row_count' AS metric, CAST(NULL AS VARCHAR) AS label,
+       CAST(row_count AS DOUBLE) AS value
+FROM ({LAYER_COUNTS_SQL}) AS c
+UNION ALL
+SELECT 'total_wastage_percentage', NULL, avg_wastage_percent FROM ({WASTAGE_KPIS_SQL}) AS k
+UNION ALL
+SELECT 'avoidable_loss_cost', NULL, CAST(total_wastage_cost AS DOUBLE) FROM ({WASTAGE_KPIS_SQL}) AS k
+UNION ALL
+SELECT 'top_vegetable_wastage', vegetable, avg_wastage FROM ({TOP_ITEMS_SQL}) AS t
+"""

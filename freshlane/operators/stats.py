@@ -131,3 +131,20 @@ def describe_numeric(df: DataFrame, columns=None, exact: bool = True) -> DataFra
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         *[F.col(c).cast("double").alias(c) for c in STAT_COLUMNS[2:]],
     )
+
+
+def _describe_sql() -> str:
+    parts = []
+    for c in SILVER_MEASURES:
+        v = f"CAST({c} AS DOUBLE)"
+        parts.append(
+            f"SELECT '{c}' AS \"column\", count({v}) AS count, avg({v}) AS mean, "
+            f"stddev_samp({v}) AS std, min({v}) AS min, quantile_cont({v}, 0.25) AS q25, "
+            f"quantile_cont({v}, 0.5) AS q50, quantile_cont({v}, 0.75) AS q75, max({v}) AS max "
+            f"FROM silver_reports"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) of the exact descriptive statistics of ``silver_reports``.
+DESCRIBE_NUMERIC_SQL = _describe_sql()
