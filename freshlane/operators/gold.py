@@ -116,7 +116,7 @@ def threshold_gold(silver: DataFrame, calculated_at: Column | None = None,
     return rolled.select(*cols)
 
 
-def _weekly_sql(source: str) -> str:
+def weekly_sql(source: str) -> str:
     """Reference SQL (DuckDB) of the threshold weekly rollup over ``source``.
 
     Means are computed on integer hundredths and rounded half away from zero.
@@ -163,13 +163,13 @@ FROM g
 
 
 # Reference SQL (DuckDB) of the threshold rebuild from ``silver_reports``.
-GOLD_THRESHOLD_SQL = _weekly_sql("silver_reports")
+GOLD_THRESHOLD_SQL = weekly_sql("silver_reports")
 
 
 def _weekly_from_bronze_sql() -> str:
     from freshlane.operators.silver import SILVER_RECOMPUTED_SQL
 
-    return _weekly_sql(f"({SILVER_RECOMPUTED_SQL}) AS cleaned")
+    return weekly_sql(f"({SILVER_RECOMPUTED_SQL}) AS cleaned")
 
 
 # Reference SQL (DuckDB): bronze cleaned by the recomputed rules, rolled up by week.

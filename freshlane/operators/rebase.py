@@ -42,3 +42,19 @@ def rebase_report_lines(cells: DataFrame, end: date | str = "2025-01-01",
     """Report file lines with a yyyy-MM-dd date, rebased onto [end - days, end]."""
     with_date = cells.withColumn("_d", iso_date(missing_to_null(F.col("Report_Date"))))
     return rebase_dates(with_date, "_d", end, days).drop("_d")
+
+
+# Reference SQL (DuckDB) of the rebase of ``report_csv`` onto the year before 2025-01-01.
+REBASE_REPORT_DATES_SQL = """
+WITH d AS (
+  SELECT source_file, line_number,
+         CASE WHEN regexp_full_match(Report_Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(Report_Date AS DATE) END AS d
+  FROM report_csv
+), b AS (SELECT min(d) AS lo, max(d) AS hi FROM d)
+SELECT source_file, line_number, d AS original_date,
+       (DATE '2025-01-01' - 365) + CASE WHEN hi = lo THEN 0
+           ELSE CAST(floor(CAST(d - lo AS DOUBLE) / CAST(hi - lo AS DOUBLE) * CAST(365 AS DOUBLE))
+                     AS INTEGER) END AS report_date
+FROM d, b WHERE d IS NOT NULL
+"""

@@ -113,3 +113,50 @@ def bronze_rows(cells: DataFrame, first_id: int = 1, loaded_at: Column | None =
     for name, dtype, _ in UNFILLED_BRONZE:
         values[name] = F.lit(None).cast(dtype)
     return parsed.select(*[values[c].alias(c) for c in BRONZE_COLUMNS])
+
+
+# --- Reference SQL (DuckDB dialect) over ``report_csv`` ----------------------
+
+def _present(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} NOT IN ('', 'NA', 'N/A', 'nan', '-'))"
+
+
+def _number(c: str) -> str:
+    t = f"trim({c}, ' ')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DECIMAL(18,6)) END")
+
+
+def _date(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
+
+
+def _bad_cells_sql() -> str:
+    parts = [f"SELECT source_file, line_number, 'Report_Date' AS \"column\", Report_Date AS value "
+             f"FROM report_csv WHERE {_present('Report_Date')} AND {_date('Report_Date')} IS NULL"]
+    for f in NUMBER_FIELDS:
+        parts.append(f"SELECT source_file, line_number, '{f}', {f} FROM report_csv "
+                     f"WHERE {_present(f)} AND {_number(f)} IS NULL")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _bronze_sql() -> str:
+    def cell(c):
+        return f"CASE WHEN {_present(c)} THEN {c} END"
+
+    raw = "json_object(" + ", ".join(f"'{c}', {cell(c)}" for c in REPORT_HEADER) + ")"
+    good = " AND ".join(
+        [f"NOT ({_present('Report_Date')} AND {_date('Report_Date')} IS NULL)"]
+        + [f"NOT ({_present(f)} AND {_number(f)} IS NULL)" for f in NUMBER_FIELDS]
+    )
+    cols = [f"{raw} AS raw",
+            f"CASE WHEN {_present('Report_Date')} THEN {_date('Report_Date')} END AS report_date"]
+    cols += [f"{cell(field)} AS {col}" for field, col in TEXT_FIELDS.items()]
+    cols += [f"CASE WHEN {_present(field)} THEN {_number(field)} END AS {col}"
+             for field, col in NUMBER_FIELDS.items()]
+    return "SELECT " + ",\n       ".join(cols) + f"\nFROM report_csv\nWHERE {good}"
+
+
+# Reference SQL: cells that are present but unparsable, and the rows a load appends.
+CSV_UNPARSABLE_ROWS_SQL = _bad_cells_sql()
+CSV_TO_BRONZE_SQL = _bronze_sql()

@@ -134,3 +134,49 @@ def bronze_from_messages(messages: DataFrame, loaded_at: Column | None = None,
     for name, dtype, _ in UNFILLED_BRONZE:
         values[name] = F.lit(None).cast(dtype)
     return good.select(*[values[c].alias(c) for c in BRONZE_COLUMNS])
+
+
+# --- Reference SQL (DuckDB dialect) over ``report_messages`` -----------------
+
+_DECODED = """
+SELECT *, CASE WHEN value IS NULL THEN 'not_json_object'
+               WHEN try(decode(value)) IS NULL THEN 'invalid_utf8'
+               WHEN NOT coalesce(json_valid(decode(value)), false)
+                    OR json_type(decode(value)) <> 'OBJECT' THEN 'not_json_object' END AS reason
+FROM report_messages
+"""
+
+MALFORMED_MESSAGES_SQL = f"""
+SELECT "topic", "partition", "offset", reason, value FROM ({_DECODED}) AS m WHERE reason IS NOT NULL
+"""
+
+
+def _messages_bronze_sql() -> str:
+    def text(f):
+        return (f"CASE WHEN json_type(t, '$.{f}') = 'VARCHAR' "
+                f"THEN json_extract_string(t, '$.{f}') END")
+
+    def number(f):
+        s = (f"CASE WHEN json_type(t, '$.{f}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') "
+             f"THEN json_extract_string(t, '$.{f}') END")
+        return (f"coalesce(CASE WHEN regexp_full_match({s}, "
+                f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST({s} AS DECIMAL(18,6)) END, CAST(0 AS DECIMAL(18,6)))")
+
+    date = text("Report_Date")
+    cols = ["t AS raw",
+            f"CASE WHEN regexp_full_match({date}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST({date} AS DATE) END AS report_date"]
+    cols += [f"{text(field)} AS {col}" for field, col in TEXT_FIELDS.items()]
+    cols += [f"{number(field)} AS {col}" for field, col in NUMBER_FIELDS.items()]
+    return ("SELECT " + ",\n       ".join(cols)
+            + f"\nFROM (SELECT decode(value) AS t FROM ({_DECODED}) AS m WHERE reason IS NULL) AS g")
+
+
+TOPIC_TO_BRONZE_SQL = _messages_bronze_sql()
+
+INGEST_RUNNING_COUNT_SQL = f"""
+SELECT count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS ingested,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined
+FROM ({_DECODED}) AS m
+"""
