@@ -71,7 +71,8 @@ def decoded(messages: DataFrame) -> DataFrame:
     """Messages plus ``text`` (value as UTF-8) and ``reason`` (null when usable).
 
     ``invalid_utf8`` when the bytes are not UTF-8; ``not_json_object`` when
-    the text is not one complete JSON object (a null value included).
+    the text is not one complete JSON object (a null value included).  The
+    object test uses Spark's streaming JSON key reader, which builds nothing.
     """
     text = F.col("value").cast("string")
     reason = (
@@ -88,22 +89,6 @@ def malformed(messages: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "reason", "value")
 
 
-def _field_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
-
-
-def _text_field(v: Column, fallback: Column, name: str) -> Column:
-    """The JSON string under ``name`` unchanged; null for absent keys and non-strings."""
-    from_variant = F.when(_field_type(v, name) == "STRING",
-                          F.try_variant_get(v, f"$.{name}", "string"))
-    return F.when(v.isNotNull(), from_variant).otherwise(fallback[name])
-
-
-def _number_text(v: Column, fallback: Column, name: str) -> Column:
-    """Text of a JSON number or string under ``name`` (booleans give their text)."""
-    return F.when(v.isNotNull(), F.try_variant_get(v, f"$.{name}", "string")).otherwise(fallback[name])
-
-
 def bronze_from_messages(messages: DataFrame, loaded_at: Column | None = None,
                          number_default=0) -> DataFrame:
     """Bronze rows for the usable messages (valid UTF-8 holding a JSON object).
@@ -112,28 +97,47 @@ def bronze_from_messages(messages: DataFrame, loaded_at: Column | None = None,
     ``report_date`` must be a yyyy-MM-dd calendar date; numbers that are
     missing or unparsable become ``number_default`` (``None`` keeps null).
     Retried messages give separate rows.
+
+    The value is parsed into a variant once, in a projection of its own;
+    every field is then read from the parsed value.
     """
     good = decoded(messages).where(F.col("reason").isNull())
-    text = F.col("text")
-    v = F.try_parse_json(text)
+    parsed = good.select("partition", "offset", "text", F.try_parse_json("text").alias("_v"))
+    v = F.col("_v")
     # Objects with repeated keys are valid JSON that the variant parser
     # refuses; read those with from_json (last value wins).
-    fallback = F.when(v.isNull(), F.from_json(text, _FIELDS_AS_TEXT))
+    parsed = parsed.select(
+        "partition", "offset", "text", "_v",
+        F.when(v.isNull(), F.from_json(F.col("text"), _FIELDS_AS_TEXT)).alias("_fb"),
+    )
+    fb = F.col("_fb")
+    fields = []
+    for name in REPORT_FIELDS:
+        node = F.try_variant_get(v, f"$.{name}", "variant")
+        fields.append(F.schema_of_variant(node).alias(f"_t_{name}"))
+        fields.append(F.when(v.isNotNull(), F.try_variant_get(node, "$", "string"))
+                      .otherwise(fb[name]).alias(f"_s_{name}"))
+    extracted = parsed.select("partition", "offset", "text", v.isNotNull().alias("_ok"), *fields)
+
+    def text_field(name: str) -> Column:
+        # A JSON string unchanged; null for absent keys and other JSON types.
+        return F.when(~F.col("_ok") | (F.col(f"_t_{name}") == "STRING"), F.col(f"_s_{name}"))
+
     stamp = loaded_at if loaded_at is not None else F.current_timestamp()
     values = {
         "id": ((F.col("partition").cast("long") + 1) * F.lit(1 << PARTITION_SHIFT))
         + F.col("offset"),
-        "raw": text,
-        "report_date": iso_date(_text_field(v, fallback, "Report_Date")),
+        "raw": F.col("text"),
+        "report_date": iso_date(text_field("Report_Date")),
         "ingested_at_utc": stamp.cast("timestamp"),
     }
     for fname, col in TEXT_FIELDS.items():
-        values[col] = _text_field(v, fallback, fname)
+        values[col] = text_field(fname)
     for fname, col in NUMBER_FIELDS.items():
-        values[col] = lenient_decimal(_number_text(v, fallback, fname), number_default)
+        values[col] = lenient_decimal(F.col(f"_s_{fname}"), number_default)
     for name, dtype, _ in UNFILLED_BRONZE:
         values[name] = F.lit(None).cast(dtype)
-    return good.select(*[values[c].alias(c) for c in BRONZE_COLUMNS])
+    return extracted.select(*[values[c].alias(c) for c in BRONZE_COLUMNS])
 
 
 # --- Reference SQL (DuckDB dialect) over ``report_messages`` -----------------
