@@ -209,7 +209,7 @@ def silver_stats(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_silver"),
         F.count_if(F.coalesce(F.col("is_data_complete"), F.lit(False))).alias("complete_records"),
         F.count_if(F.coalesce(F.col("is_high_wastage"), F.lit(False))).alias("high_wastage_records"),
-        exact_mean(F.sum("data_quality_score").cast("decimal(38,0)"),
+        exact_mean(F.sum("data_quality_score").cast("decimal(20,0)"),
                    F.count("data_quality_score")).cast("double").alias("avg_quality_score"),
     )
 
