@@ -252,23 +252,27 @@ def unprocessed_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _increment(spark: SparkSession, tables_dir: str, name: str, mode: str,
                on_violation: str) -> DataFrame:
+    """Run one increment against the stored silver table; return the rows appended.
+
+    The stored table is read-only here, so the increment is appended to a
+    folder of its own; together they form the new silver table.
+    """
     t = _tables(spark, tables_dir)
     work = new_run_folder(spark, name)
-    silver_path = f"{work}/silver_reports"
-    existing = incremental.seed_silver(t("silver_reports"), silver_path)
+    appended = f"{work}/silver_reports_increment"
     try:
         result = incremental.silver_increment(
-            t("bronze_reports"), existing, silver_path, f"{work}/staging", mode,
+            t("bronze_reports"), t("silver_reports"), appended, f"{work}/staging", mode,
             checks.BASIC, on_violation, f"{work}/silver_quarantine", _run_clock(),
         )
     except incremental.ProfileViolationError as err:
         log.warning("%s: %s", name, err)
-        return spark.createDataFrame([], existing.schema).select(*SILVER_COLUMNS)
+        return spark.createDataFrame([], t("silver_reports").schema).select(*SILVER_COLUMNS)
     log.info("%s appended %d rows, quarantined %d", name, result.accepted_count,
              result.rejected_count)
-    return spark.read.parquet(silver_path).join(
-        result.accepted.select("bronze_id"), "bronze_id", "left_semi"
-    ).select(*SILVER_COLUMNS)
+    if result.accepted_count == 0:
+        return spark.createDataFrame([], t("silver_reports").schema).select(*SILVER_COLUMNS)
+    return spark.read.parquet(appended).select(*SILVER_COLUMNS)
 
 
 def silver_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,11 +297,11 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver increment with quarantine, then the threshold gold rebuild."""
     t = _tables(spark, tables_dir)
     work = new_run_folder(spark, "scheduled_refresh")
-    silver_path = f"{work}/silver_reports"
-    existing = incremental.seed_silver(t("silver_reports"), silver_path)
+    stored = t("silver_reports")
     clock = _run_clock()
     published, result = incremental.scheduled_refresh(
-        t("bronze_reports"), existing, silver_path, work, cleaned_at=clock, calculated_at=clock
+        t("bronze_reports"), stored, f"{work}/silver_reports_increment", work,
+        cleaned_at=clock, calculated_at=clock, base=stored,
     )
     log.info("scheduled_refresh appended %d silver rows, quarantined %d",
              result.accepted_count, result.rejected_count)
