@@ -96,7 +96,7 @@ def create_layers(spark: SparkSession, location: str, database: str = "freshlane
         )
     rows = []
     for table in LAYER_SPECS:
-        for col in spark.catalog.listColumns(table, database):
+        for col in spark.catalog.listColumns(f"{database}.{table}"):
             rows.append((table, col.name, col.dataType, col.description))
     return spark.createDataFrame(rows, "table string, column string, type string, comment string")
 
