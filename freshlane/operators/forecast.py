@@ -35,10 +35,12 @@ def trend_of(last: Column, previous: Column, rows: Column,
     )
 
 
-def last_two(silver: DataFrame) -> DataFrame:
+def last_two(silver: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Per pair: row count, last date and the last two wastage percents.
 
     History is ordered by report_date, then bronze_id, then id, nulls first.
+    ``counts`` (pair, rows) may be passed when already known, to save an
+    aggregation over the silver rows.
     """
     newest_first = Window.partitionBy(*PAIR).orderBy(
         F.col("report_date").desc_nulls_last(),
@@ -56,7 +58,8 @@ def last_two(silver: DataFrame) -> DataFrame:
             F.max(F.when(F.col("_rn") == 2, F.col("wastage_percent"))).alias("previous_percent"),
         )
     )
-    counts = silver.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("rows"))
+    if counts is None:
+        counts = silver.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("rows"))
     joined = counts.join(top, _pair_match(counts, top), "inner")
     return joined.select(
         counts["vegetable"], counts["top_district"], F.col("rows"),
@@ -64,9 +67,9 @@ def last_two(silver: DataFrame) -> DataFrame:
     )
 
 
-def pair_trends(silver: DataFrame) -> DataFrame:
+def pair_trends(silver: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """:func:`last_two` plus the pair's trend."""
-    lt = last_two(silver)
+    lt = last_two(silver, counts)
     return lt.withColumn(
         "trend", trend_of(F.col("last_percent"), F.col("previous_percent"), F.col("rows"))
     )
@@ -115,7 +118,10 @@ def forecast_gold(silver: DataFrame, calculated_at: Column | None = None) -> Dat
     Every week of a pair gets the pair's latest trend.
     """
     rolled = weekly_rollup(silver)
-    trends = pair_trends(silver).select(
+    # A pair's row count is the sum of its weekly counts (rows without a
+    # date form a week of their own), so silver is not counted twice.
+    counts = rolled.groupBy(*PAIR).agg(F.sum("records_aggregated").alias("rows"))
+    trends = pair_trends(silver, counts).select(
         F.col("vegetable").alias("_veg"), F.col("top_district").alias("_district"),
         "rows", "trend",
     )

@@ -476,3 +476,55 @@ SELECT 'avoidable_loss_cost', NULL, CAST(total_wastage_cost AS DOUBLE) FROM ({WA
 UNION ALL
 SELECT 'top_vegetable_wastage', vegetable, avg_wastage FROM ({TOP_ITEMS_SQL}) AS t
 """
+
+
+# --- Published weekly table: duplicate weeks left by reruns ------------------
+
+GOLD_GRAIN = ["report_date", "vegetable", "top_district"]
+
+
+def gold_duplicate_weeks(gold: DataFrame) -> DataFrame:
+    """Weeks of a pair that the published weekly table holds more than once.
+
+    A rerun that appended instead of replacing leaves a second copy; this
+    lists each such (week, vegetable, district) with its number of copies and
+    the first and last calculation times.
+    """
+    return (
+        gold.groupBy(*GOLD_GRAIN)
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("calculated_at").alias("first_calculated_at"),
+            F.max("calculated_at").alias("last_calculated_at"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
+def gold_latest(gold: DataFrame) -> DataFrame:
+    """The published weekly table with one row per (week, vegetable, district):
+    the copy calculated last (the larger id breaks ties).
+
+    One partial aggregation (``max_by``), so repeated weeks never need a sort.
+    """
+    cols = gold.columns
+    latest = gold.groupBy(*GOLD_GRAIN).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]),
+                 F.struct(F.col("calculated_at"), F.col("id"))).alias("_row")
+    )
+    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+GOLD_DUPLICATE_WEEKS_SQL = """
+SELECT report_date, vegetable, top_district, count(*) AS copies,
+       min(calculated_at) AS first_calculated_at, max(calculated_at) AS last_calculated_at
+FROM gold_metrics GROUP BY report_date, vegetable, top_district HAVING count(*) > 1
+"""
+
+GOLD_LATEST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_date, vegetable, top_district
+                               ORDER BY calculated_at DESC NULLS LAST, id DESC) AS rn
+  FROM gold_metrics
+) AS g WHERE rn = 1
+"""

@@ -442,3 +442,15 @@ def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = loaded[0].unionByName(loaded[1]).unionByName(loaded[2])
     per_table = columns.groupBy("table").agg(F.count(F.lit(1)).alias("columns"))
     return per_table.join(counts, "table")
+
+
+# --- published weekly table ---------------------------------------------------
+
+def gold_duplicate_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks of a pair held more than once in the published weekly table."""
+    return reports.gold_duplicate_weeks(_tables(spark, tables_dir)("gold_metrics"))
+
+
+def gold_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published weekly table keeping only the latest copy of each week."""
+    return reports.gold_latest(_tables(spark, tables_dir)("gold_metrics"))
