@@ -9,10 +9,10 @@ from freshlane.functions.numbers import (
     round_mean,
     strict_decimal,
 )
-from freshlane.functions.text import is_missing_cell, missing_to_null, trim_spaces
+from freshlane.functions.text import is_missing_cell, missing_to_null, normalize_missing, trim_spaces
 
 __all__ = [
     "dec", "exact_mean", "iso_date", "is_missing_cell", "lenient_decimal",
-    "missing_to_null", "narrow", "round_mean", "strict_decimal", "trim_spaces",
+    "missing_to_null", "narrow", "normalize_missing", "round_mean", "strict_decimal", "trim_spaces",
     "week_start",
 ]

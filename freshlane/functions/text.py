@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freshlane.rules import MISSING_MARKERS
 
@@ -21,3 +22,17 @@ def is_missing_cell(col: Column, markers=MISSING_MARKERS) -> Column:
 def missing_to_null(col: Column, markers=MISSING_MARKERS) -> Column:
     """Null for a missing cell, else the cell text unchanged."""
     return F.when(~is_missing_cell(col, markers), col)
+
+
+def normalize_missing(df: DataFrame, markers=MISSING_MARKERS) -> DataFrame:
+    """Null every missing value of a frame: marker texts in string columns,
+    NaN in floating-point columns.  Other columns pass unchanged."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            c = missing_to_null(c, markers)
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(~F.isnan(c), c)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)

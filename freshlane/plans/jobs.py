@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from freshlane.operators import checks, forecast, gold, reports, silver, stats
 from freshlane.plans import incremental
 from freshlane.session import configure, new_run_folder
-from freshlane.sources.layers import append_layer, read_table, refresh_layer
+from freshlane.sources.layers import append_layer, chronological, read_table, refresh_layer
 from freshlane.schemas import SILVER_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def _tables(spark: SparkSession, tables_dir: str):
 
 def _write_silver(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{new_run_folder(spark, name)}/silver_reports"
-    append_layer(df, path, "silver")
+    append_layer(chronological(df), path, "silver")
     return spark.read.parquet(path)
 
 

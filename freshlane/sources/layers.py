@@ -46,15 +46,60 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def append_layer(df: DataFrame, path: str, name: str = "rows") -> int:
+# Defaults of the cleaned layer for columns a writer leaves out.
+SILVER_DEFAULTS = {
+    "is_high_wastage": False,
+    "is_price_anomaly": False,
+    "is_data_complete": True,
+    "data_quality_score": 100,
+}
+
+
+def stamp_rows(df: DataFrame, name: str, first_id: int | None = None) -> DataFrame:
+    """Conform ``df`` to a layer and fill what the writer left out.
+
+    Adds the surrogate ``id`` (``first_id`` plus a unique offset) when it is
+    missing, the audit time (bronze load time, silver cleaning time, gold
+    calculation time) and, for silver, the column defaults: flags false,
+    complete true, score 100.
+    """
+    stamped = df
+    if "id" not in df.columns and first_id is not None:
+        stamped = stamped.withColumn("id", F.lit(first_id).cast("long") + F.monotonically_increasing_id())
+    audit = {"bronze_reports": ("ingested_at_utc", F.current_timestamp()),
+             "silver_reports": ("cleaned_at", F.localtimestamp()),
+             "gold_metrics": ("calculated_at", F.localtimestamp())}[name]
+    if audit[0] not in stamped.columns:
+        stamped = stamped.withColumn(audit[0], audit[1])
+    if name == "silver_reports":
+        for col, default in SILVER_DEFAULTS.items():
+            if col not in stamped.columns:
+                stamped = stamped.withColumn(col, F.lit(default))
+    return conform(stamped, name)
+
+
+def chronological(df: DataFrame, keys=("report_date",)) -> DataFrame:
+    """Order rows by date inside each partition before a write.
+
+    Files then hold narrow date ranges, so date filters skip row groups by
+    their min/max statistics; no global sort (and no shuffle) is needed.
+    """
+    return df.sortWithinPartitions(*keys)
+
+
+def append_layer(df: DataFrame, path: str, name: str = "rows", partition_by=None) -> int:
     """Append ``df`` to the Parquet table at ``path``; return the rows written.
 
     The count is observed during the write itself, not by a second scan.
+    ``partition_by`` lays the table out in folders (for example by month).
     """
     from pyspark.sql import Observation
 
     obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return int(obs.get.get("rows", 0))
 
 
@@ -65,7 +110,7 @@ def refresh_layer(df: DataFrame, root: str, name: str) -> tuple[DataFrame, int]:
     """
     spark = df.sparkSession
     version = f"{root.rstrip('/')}/{name}/version={uuid.uuid4().hex}"
-    written = append_layer(df, version, name)
+    written = append_layer(chronological(df), version, name)
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{version}`"
     )
@@ -101,6 +146,23 @@ def create_layers(spark: SparkSession, location: str, database: str = "freshlane
     return spark.createDataFrame(rows, "table string, column string, type string, comment string")
 
 
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str = "id",
+              partitions: int = 8, properties: dict | None = None) -> DataFrame:
+    """Read a warehouse table in parallel slices of ``partition_column``.
+
+    The column's bounds come from one small query; each slice is read by its
+    own task and connection.
+    """
+    props = dict(properties or {})
+    bounds = (spark.read.jdbc(url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
+                                   f"FROM {table}) bounds", properties=props).first())
+    if bounds is None or bounds["lo"] is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=int(bounds["lo"]),
+                           upperBound=int(bounds["hi"]) + 1, numPartitions=partitions,
+                           properties=props)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, partitions: int = 8,
                properties: dict | None = None, mode: str = "append") -> int:
     """Copy a layer into a relational warehouse table, in parallel partitions.
@@ -111,7 +173,9 @@ def write_jdbc(df: DataFrame, url: str, table: str, partitions: int = 8,
     from pyspark.sql import Observation
 
     obs = Observation(f"jdbc_{table}_{uuid.uuid4().hex[:8]}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(partitions)
-    opts = {"batchsize": "10000", "isolationLevel": "READ_COMMITTED", **(properties or {})}
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    # numPartitions caps the concurrent connections (Spark coalesces above it).
+    opts = {"batchsize": "10000", "isolationLevel": "READ_COMMITTED",
+            "numPartitions": str(partitions), **(properties or {})}
     counted.write.mode(mode).options(**opts).jdbc(url, table)
     return int(obs.get.get("rows", 0))
