@@ -51,38 +51,44 @@ def _header_columns(cells: DataFrame) -> list[str]:
 def parsed_cells(cells: DataFrame) -> DataFrame:
     """Cells with missing markers nulled, plus parsed date, numbers and per-cell errors.
 
-    Adds ``_date``, one ``_n_<field>`` per number field and ``_bad``, the
-    array of (column, value) pairs whose cell is present but unparsable.
+    Adds ``_date``, one ``_n_<field>`` per number field, ``_bad_<field>``
+    (present but unparsable) per parsed field and ``_ok`` (no bad cell).
+    Plain boolean columns keep the line filter inside generated code.
     """
     header = _header_columns(cells)
     present = {c: missing_to_null(F.col(f"`{c}`")) for c in header}
     date = iso_date(present["Report_Date"]) if "Report_Date" in present else F.lit(None).cast("date")
     numbers = {f: strict_decimal(present[f]) for f in NUMBER_FIELDS if f in present}
-    checks = []
+    failed = {}
     if "Report_Date" in present:
-        checks.append(F.when(present["Report_Date"].isNotNull() & date.isNull(),
-                             F.struct(F.lit("Report_Date").alias("column"),
-                                      F.col("Report_Date").alias("value"))))
+        failed["Report_Date"] = present["Report_Date"].isNotNull() & date.isNull()
     for f, parsed in numbers.items():
-        checks.append(F.when(present[f].isNotNull() & parsed.isNull(),
-                             F.struct(F.lit(f).alias("column"), F.col(f"`{f}`").alias("value"))))
-    bad = F.array_compact(F.array(*checks)) if checks else F.array()
+        failed[f] = present[f].isNotNull() & parsed.isNull()
+    ok = F.lit(True)
+    for cond in failed.values():
+        ok = ok & ~cond
     return cells.select(
         "source_file", "line_number",
         *[present[c].alias(c) for c in header],
         date.alias("_date"),
         *[numbers[f].alias(f"_n_{f}") for f in numbers],
-        bad.alias("_bad"),
+        ok.alias("_ok"),
+        *[cond.alias(f"_bad_{f}") for f, cond in failed.items()],
     )
 
 
 def unparsable_cells(cells: DataFrame) -> DataFrame:
     """One row per (line, column) whose cell is present but cannot be parsed."""
-    parsed = parsed_cells(cells)
-    return parsed.where(F.size("_bad") > 0).select(
-        "source_file", "line_number", F.explode("_bad").alias("b")
-    ).select("source_file", "line_number", F.col("b.column").alias("column"),
-             F.col("b.value").alias("value"))
+    parsed = parsed_cells(cells).where(~F.col("_ok"))
+    fields = [c[len("_bad_"):] for c in parsed.columns if c.startswith("_bad_")]
+    # A bad cell is present, so its column still holds the text as written.
+    bad = F.array_compact(F.array(*[
+        F.when(F.col(f"_bad_{f}"), F.struct(F.lit(f).alias("column"), F.col(f"`{f}`").alias("value")))
+        for f in fields
+    ]))
+    return parsed.select("source_file", "line_number", F.explode(bad).alias("b")).select(
+        "source_file", "line_number", F.col("b.column").alias("column"),
+        F.col("b.value").alias("value"))
 
 
 def raw_json(columns) -> Column:
@@ -98,7 +104,7 @@ def bronze_rows(cells: DataFrame, first_id: int = 1, loaded_at: Column | None =
     unchanged; numbers keep 6 places; the 13 unfilled columns are null.
     """
     header = _header_columns(cells)
-    parsed = parsed_cells(cells).where(F.size("_bad") == 0)
+    parsed = parsed_cells(cells).where(F.col("_ok"))
     stamp = loaded_at if loaded_at is not None else F.current_timestamp()
     values = {
         "id": F.lit(first_id).cast("long") + F.monotonically_increasing_id(),
