@@ -125,125 +125,155 @@ def _layers(spark, tables_dir):
 
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each layer (bronze, silver, gold), duplicates included."""
     return reports.layer_counts(*_layers(spark, tables_dir))
 
 
 def layers_populated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health check: bronze and silver must hold rows; gold may be empty."""
     return reports.layers_populated(*_layers(spark, tables_dir))
 
 
 def kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All monitoring gauges as (metric, label, value) rows, built afresh."""
     return reports.kpi_snapshot(*_layers(spark, tables_dir))
 
 
 def load_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verify a load: row count against 600, distinct items and districts, mean wastage."""
     return reports.load_verification(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-pass data-quality profile of the raw layer."""
     return reports.quality_report(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct vegetables and districts, text as stored."""
     return reports.distinct_counts(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def date_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest report date and the days between them."""
     return reports.date_span(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def mean_wastage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted mean reported wastage percent, two places."""
     return reports.mean_wastage(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of raw rows with vegetable, wastage percent and market price present."""
     return reports.completeness(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def item_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vegetable: rows, mean wastage and mean market price, largest first."""
     return reports.item_profile(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per vegetable, most frequent first, without the null vegetable."""
     return reports.item_counts(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def item_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vegetable's share of all raw rows that name one."""
     return reports.item_shares(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per report date, for a volume-over-time chart."""
     return reports.daily_volume(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct vegetables, for a selection list."""
     return reports.distinct_items(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 raw rows with the smallest id."""
     return reports.preview(_tables(spark, tables_dir)("bronze_reports"), 15)
 
 
 def top_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five districts with the most wasted kilograms."""
     return reports.top_districts(_tables(spark, tables_dir)("bronze_reports"))
 
 
 def filtered_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned Tomato rows from 2024-01-01 to 2024-03-31, as the dashboard filters them."""
     return reports.filtered_view(_tables(spark, tables_dir)("silver_reports"))
 
 
 def silver_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned layer summary: rows, complete rows, high-wastage rows, mean score."""
     return reports.silver_stats(_tables(spark, tables_dir)("silver_reports"))
 
 
 def wastage_sanity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned percent and the mean of positive ones lie in [0, 100]."""
     return reports.wastage_sanity(_tables(spark, tables_dir)("silver_reports"))
 
 
 def wastage_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and max percent and total cost over cleaned rows with positive wastage."""
     return reports.wastage_kpis(_tables(spark, tables_dir)("silver_reports"))
 
 
 def top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three vegetables with the highest mean cleaned wastage percent."""
     return reports.top_items(_tables(spark, tables_dir)("silver_reports"))
 
 
 def gold_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly layer summary: rows, mean weekly mean, high- and medium-risk rows."""
     return reports.gold_stats(_tables(spark, tables_dir)("gold_metrics"))
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max per cleaned measure."""
     return stats.describe_numeric(_tables(spark, tables_dir)("silver_reports"))
 
 
 def describe_numeric_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same statistics with approximate quartiles, for very large tables."""
     return stats.describe_numeric(_tables(spark, tables_dir)("silver_reports"), exact=False)
 
 
 # --- checks -----------------------------------------------------------------
 
 def violations_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows breaking the basic profile, with the rule names."""
     return checks.violations(_tables(spark, tables_dir)("bronze_reports"), checks.BASIC)
 
 
 def violations_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows breaking the strict profile, with the rule names."""
     return checks.violations(_tables(spark, tables_dir)("bronze_reports"), checks.STRICT)
 
 
 def violations_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows breaking the tolerant profile, with the rule names."""
     return checks.violations(_tables(spark, tables_dir)("bronze_reports"), checks.TOLERANT)
 
 
 def silver_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows whose raw-row reference matches no raw row."""
     t = _tables(spark, tables_dir)
     return checks.orphan_rows(t("silver_reports"), t("bronze_reports")).select("id", "bronze_id")
 
 
 def silver_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values (id, bronze_id) found in more than one cleaned row."""
     return checks.duplicate_keys(_tables(spark, tables_dir)("silver_reports"))
 
 
 def unprocessed_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that no cleaned row points to yet, however old their date."""
     t = _tables(spark, tables_dir)
     return checks.unprocessed_rows(t("bronze_reports"), t("silver_reports"))
 
