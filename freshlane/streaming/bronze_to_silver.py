@@ -31,3 +31,43 @@ def bronze_stream_to_silver(spark: SparkSession, bronze_path: str, silver_path:
     if available_now:
         query.awaitTermination()
     return query
+
+
+def checked_stream_to_silver(spark: SparkSession, bronze_path: str, silver_path: str,
+                             work: str, mode: str = RECOMPUTED, profile: str = "basic",
+                             max_files_per_trigger: int | None = None,
+                             available_now: bool = True):
+    """Stream new bronze rows into silver with the profile checks and quarantine.
+
+    Each micro-batch runs the batch increment: rows already in silver or in
+    quarantine are skipped (so a replayed batch adds nothing), the rest are
+    checked against ``profile`` with the stored silver keys and either
+    appended to ``silver_path`` or written with their rule names to
+    ``<work>/silver_quarantine``.  ``silver_path`` must already hold the
+    silver table (possibly empty).
+    """
+    from pyspark.errors import AnalysisException
+
+    from freshlane.plans.incremental import QUARANTINE, silver_increment
+
+    quarantine = f"{work.rstrip('/')}/silver_quarantine"
+
+    def process(batch, batch_id: int) -> None:
+        stored = spark.read.parquet(silver_path)
+        try:
+            quarantined = spark.read.parquet(quarantine)
+        except AnalysisException:
+            quarantined = None
+        silver_increment(batch, stored, silver_path, f"{work}/staging", mode, profile,
+                         QUARANTINE, quarantine, quarantined=quarantined)
+
+    reader = spark.readStream.schema(BRONZE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (reader.parquet(bronze_path).writeStream.foreachBatch(process)
+              .option("checkpointLocation", f"{work.rstrip('/')}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query

@@ -164,3 +164,30 @@ def test_csv_scan_reads_by_header_name(spark):
     assert r["farmer_price"] is None and r["top_district"] == "Salem"
     bad = sorted((b["column"], b["value"]) for b in unparsable_cells(cells).collect())
     assert bad == [("Production_KG", "abc"), ("Report_Date", "2024-02-30")]
+
+
+def test_checked_stream_equals_batch_increment(spark, small_dir):
+    from freshlane.streaming.bronze_to_silver import checked_stream_to_silver
+
+    bronze = read_table(spark, small_dir, "bronze_reports")
+    stored = read_table(spark, small_dir, "silver_reports")
+    landing = _scratch() + "/bronze"
+    bronze.repartition(3).write.parquet(landing)
+
+    batch_work = _scratch()
+    incremental.seed_silver(stored, f"{batch_work}/silver")
+    expected = incremental.silver_increment(
+        bronze, spark.read.parquet(f"{batch_work}/silver"), f"{batch_work}/silver",
+        f"{batch_work}/stage", on_violation="quarantine",
+        quarantine_path=f"{batch_work}/quarantine")
+
+    work = _scratch()
+    incremental.seed_silver(stored, f"{work}/silver")
+    checked_stream_to_silver(spark, landing, f"{work}/silver", work, max_files_per_trigger=1)
+    cols = ["id", "bronze_id", "wastage_percent", "data_quality_score"]
+    assert _rows(spark.read.parquet(f"{work}/silver"), cols) == \
+        _rows(spark.read.parquet(f"{batch_work}/silver"), cols)
+    assert spark.read.parquet(f"{work}/silver_quarantine").count() == expected.rejected_count
+    # A restart finds no new files and changes nothing.
+    checked_stream_to_silver(spark, landing, f"{work}/silver", work)
+    assert spark.read.parquet(f"{work}/silver").count() == stored.count() + expected.accepted_count
