@@ -1,8 +1,9 @@
 """Run one named job over a folder of layer tables.
 
-    spark-submit -m freshlane weekly_risk_from_bronze /data/produce --show 20
-    python -m freshlane gold_threshold_rebuild /data/produce --out /data/out/gold
     python -m freshlane --list
+    python -m freshlane weekly_risk_from_bronze /data/produce --show 20
+    spark-submit --py-files freshlane.zip freshlane/__main__.py \
+        gold_threshold_rebuild /data/produce --out /data/out/gold
 """
 
 from __future__ import annotations
