@@ -160,8 +160,19 @@ def distinct_items(bronze: DataFrame) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = 15, key: str = "id") -> DataFrame:
-    """The ``n`` rows with the smallest key, ordered by it (a top-k, not a sort)."""
-    return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
+    """The ``n`` rows with the smallest key, ordered by it.
+
+    Two steps keep a wide table from being read whole: a top-``n`` over the
+    key column alone, then a fetch of those keys, whose ``IN`` filter reaches
+    the Parquet scan and skips row groups by their min/max statistics.  Only
+    the ``n`` keys (a fixed, small number) pass through the driver.
+    """
+    keys = [r[0] for r in df.select(key).where(F.col(key).isNotNull())
+            .orderBy(F.col(key)).limit(n).collect()]
+    if len(keys) < n:
+        # Fewer non-null keys than asked for: null keys follow, in any order.
+        return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
+    return df.where(F.col(key).isin(keys)).orderBy(F.col(key)).limit(n)
 
 
 def filter_item(df: DataFrame, item: str = "All",
