@@ -191,7 +191,12 @@ def filter_dates(df: DataFrame, start: date | str, end: date | str,
     """Rows whose date lies in [start, end], both inclusive."""
     lo = F.lit(str(start)).cast("date")
     hi = F.lit(str(end)).cast("date")
-    return df.where(F.col(column).between(lo, hi))
+    picked = df.where(F.col(column).between(lo, hi))
+    if column == "report_date" and "report_month" in df.columns:
+        # Month-partitioned table: the same range on the folder column prunes folders.
+        picked = picked.where(F.col("report_month").between(
+            F.date_format(lo, "yyyy-MM"), F.date_format(hi, "yyyy-MM")))
+    return picked
 
 
 def filtered_view(silver: DataFrame, item: str = "Tomato", start="2024-01-01",

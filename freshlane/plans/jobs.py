@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from freshlane.operators import checks, forecast, gold, reports, silver, stats
 from freshlane.plans import incremental
 from freshlane.session import configure, new_run_folder
-from freshlane.sources.layers import append_layer, chronological, read_table, refresh_layer
+from freshlane.sources.layers import (
+    append_by_month,
+    append_layer,
+    read_layer,
+    read_table,
+    refresh_layer,
+)
 from freshlane.schemas import SILVER_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -44,9 +50,10 @@ def _tables(spark: SparkSession, tables_dir: str):
 # --- bronze -> silver -------------------------------------------------------
 
 def _write_silver(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a silver table partitioned by report month; return it as written."""
     path = f"{new_run_folder(spark, name)}/silver_reports"
-    append_layer(chronological(df), path, "silver")
-    return spark.read.parquet(path)
+    append_by_month(df, path, "silver")
+    return read_layer(spark, path, "silver_reports")
 
 
 def silver_recomputed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,6 +301,7 @@ def _increment(spark: SparkSession, tables_dir: str, name: str, mode: str,
         result = incremental.silver_increment(
             t("bronze_reports"), t("silver_reports"), appended, f"{work}/staging", mode,
             checks.BASIC, on_violation, f"{work}/silver_quarantine", _run_clock(),
+            by_month=True,
         )
     except incremental.ProfileViolationError as err:
         log.warning("%s: %s", name, err)
@@ -302,7 +310,7 @@ def _increment(spark: SparkSession, tables_dir: str, name: str, mode: str,
              result.rejected_count)
     if result.accepted_count == 0:
         return spark.createDataFrame([], t("silver_reports").schema).select(*SILVER_COLUMNS)
-    return spark.read.parquet(appended).select(*SILVER_COLUMNS)
+    return read_layer(spark, appended, "silver_reports")
 
 
 def silver_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,7 +339,7 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     clock = _run_clock()
     published, result = incremental.scheduled_refresh(
         t("bronze_reports"), stored, f"{work}/silver_reports_increment", work,
-        cleaned_at=clock, calculated_at=clock, base=stored,
+        cleaned_at=clock, calculated_at=clock, base=stored, by_month=True,
     )
     log.info("scheduled_refresh appended %d silver rows, quarantined %d",
              result.accepted_count, result.rejected_count)
@@ -448,8 +456,8 @@ def bronze_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_run_folder(spark, "bronze_stream_to_silver")
     silver_path = f"{work}/silver_reports"
     run(spark, f"{tables_dir.rstrip('/')}/bronze_reports*.parquet", silver_path,
-        f"{work}/checkpoint")
-    return spark.read.parquet(silver_path)
+        f"{work}/checkpoint", by_month=True)
+    return read_layer(spark, silver_path, "silver_reports")
 
 
 def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:

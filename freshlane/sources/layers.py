@@ -26,11 +26,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_layer(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """Read a whole layer table, conformed to the layer's column order."""
+def read_layer(spark: SparkSession, path: str, name: str | None = None,
+               keep_month: bool = False) -> DataFrame:
+    """Read a whole layer table, conformed to the layer's column order.
+
+    ``keep_month=True`` keeps the ``report_month`` folder column of a
+    month-partitioned table, so that date filters can prune folders.
+    """
     df = spark.read.parquet(path)
     if name in LAYER_SCHEMAS:
-        df = df.select(*[F.col(f.name) for f in LAYER_SCHEMAS[name].fields])
+        extra = [MONTH] if keep_month and MONTH in df.columns else []
+        df = df.select(*[F.col(f.name) for f in LAYER_SCHEMAS[name].fields], *extra)
     return df
 
 
@@ -78,6 +84,26 @@ def stamp_rows(df: DataFrame, name: str, first_id: int | None = None) -> DataFra
     return conform(stamped, name)
 
 
+# Folder column of month-partitioned layer tables (yyyy-MM of report_date).
+MONTH = "report_month"
+
+
+def with_month(df: DataFrame) -> DataFrame:
+    """Add the ``report_month`` folder column (null dates get a folder of their own)."""
+    return df.withColumn(MONTH, F.date_format(F.col("report_date"), "yyyy-MM"))
+
+
+def append_by_month(df: DataFrame, path: str, name: str = "rows") -> int:
+    """Append rows to a month-partitioned table, dates ordered inside each file.
+
+    Date-range readers then skip whole month folders, and row groups inside
+    a month by their min/max dates.  The sort is local (no shuffle) and its
+    leading month key already satisfies the partitioned writer.
+    """
+    return append_layer(with_month(df).sortWithinPartitions(MONTH, "report_date"), path, name,
+                        partition_by=[MONTH])
+
+
 def chronological(df: DataFrame, keys=("report_date",)) -> DataFrame:
     """Order rows by date inside each partition before a write.
 

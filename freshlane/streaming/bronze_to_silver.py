@@ -12,20 +12,27 @@ from pyspark.sql import SparkSession
 
 from freshlane.operators.silver import RECOMPUTED, silver_from_bronze
 from freshlane.schemas import BRONZE
+from freshlane.sources.layers import MONTH, with_month
 
 
 def bronze_stream_to_silver(spark: SparkSession, bronze_path: str, silver_path: str,
                             checkpoint: str, mode: str = RECOMPUTED,
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True):
-    """Start (and, with ``available_now``, finish) the bronze -> silver stream."""
+                            available_now: bool = True, by_month: bool = False):
+    """Start (and, with ``available_now``, finish) the bronze -> silver stream.
+
+    ``by_month`` writes the silver table partitioned by report month.
+    """
     reader = spark.readStream.schema(BRONZE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     bronze = reader.parquet(bronze_path)
     cleaned = silver_from_bronze(bronze, mode)
-    writer = (cleaned.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", silver_path))
+    writer = cleaned.writeStream.format("parquet").outputMode("append")
+    if by_month:
+        writer = cleaned.transform(with_month).writeStream.format("parquet") \
+            .outputMode("append").partitionBy(MONTH)
+    writer = writer.option("checkpointLocation", checkpoint).option("path", silver_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:

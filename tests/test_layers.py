@@ -42,3 +42,34 @@ def test_refresh_swaps_the_whole_table(spark):
     assert n1 == 5 and spark.table("t_swap").count() == 5
     second, n2 = refresh_layer(spark.range(3).withColumn("report_date", F.current_date()), root, "t_swap")
     assert n2 == 3 and spark.table("t_swap").count() == 3
+
+
+def test_month_partitioned_silver_prunes_folders(spark, small_dir):
+    import contextlib
+    import io
+
+    from freshlane.operators import reports, silver
+    from freshlane.schemas import SILVER_COLUMNS
+    from freshlane.sources.layers import append_by_month, read_layer, read_table
+
+    path = tempfile.mkdtemp(prefix="freshlane-month-") + "/silver"
+    cleaned = silver.silver_recomputed(read_table(spark, small_dir, "bronze_reports"))
+    written = append_by_month(cleaned, path, "silver")
+    assert written == cleaned.count()
+    plain = read_layer(spark, path, "silver_reports")
+    assert plain.columns == SILVER_COLUMNS
+    view = reports.filtered_view(read_layer(spark, path, "silver_reports", keep_month=True))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        view.explain("formatted")
+    assert "PartitionFilters: [isnotnull(report_month" in out.getvalue()
+    expected = reports.filtered_view(cleaned).count()
+    assert view.count() == expected
+
+
+def test_silver_load_returns_layer_columns(spark, small_dir):
+    from freshlane.plans import jobs
+    from freshlane.schemas import SILVER_COLUMNS
+
+    assert jobs.silver_recomputed_load(spark, small_dir).columns == SILVER_COLUMNS
+    assert jobs.bronze_stream_to_silver(spark, small_dir).columns == SILVER_COLUMNS
