@@ -17,9 +17,11 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshlane.operators import checks, forecast, gold, reports, silver, stats
+from freshlane.operators import checks, forecast, gold, rebase, reports, silver, stats
 from freshlane.plans import incremental
+from freshlane.schemas import SILVER_COLUMNS
 from freshlane.session import configure, new_run_folder
+from freshlane.sources import csv_reports, layers, publish, topic
 from freshlane.sources.layers import (
     append_by_month,
     append_layer,
@@ -27,7 +29,7 @@ from freshlane.sources.layers import (
     read_table,
     refresh_layer,
 )
-from freshlane.schemas import SILVER_COLUMNS
+from freshlane.streaming import bronze_to_silver, topic_ingest
 
 log = logging.getLogger(__name__)
 
@@ -356,106 +358,88 @@ def _next_id(df: DataFrame) -> int:
 
 def csv_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load report file lines into bronze; quarantine lines with unparsable cells."""
-    from freshlane.sources.csv_reports import bronze_rows, unparsable_cells
-
     t = _tables(spark, tables_dir)
     work = new_run_folder(spark, "csv_to_bronze")
     cells = t("report_csv")
     first_id = _next_id(t("bronze_reports"))
-    written = append_layer(bronze_rows(cells, first_id), f"{work}/bronze_reports", "bronze")
-    held = append_layer(unparsable_cells(cells), f"{work}/csv_quarantine", "quarantine")
+    written = append_layer(csv_reports.bronze_rows(cells, first_id), f"{work}/bronze_reports", "bronze")
+    held = append_layer(csv_reports.unparsable_cells(cells), f"{work}/csv_quarantine", "quarantine")
     log.info("csv_to_bronze wrote %d rows; %d unparsable cells held back", written, held)
     return spark.read.parquet(f"{work}/bronze_reports")
 
 
 def csv_unparsable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report file cells that are present but cannot be parsed."""
-    from freshlane.sources.csv_reports import unparsable_cells
-
-    return unparsable_cells(_tables(spark, tables_dir)("report_csv"))
+    return csv_reports.unparsable_cells(_tables(spark, tables_dir)("report_csv"))
 
 
 def rebase_report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report lines with dates shifted onto the year before 2025-01-01."""
-    from freshlane.operators.rebase import rebase_report_lines
-
-    lines = rebase_report_lines(_tables(spark, tables_dir)("report_csv"))
+    lines = rebase.rebase_report_lines(_tables(spark, tables_dir)("report_csv"))
     return lines.select("source_file", "line_number", "original_date",
                         F.col("rebased_date").alias("report_date"))
 
 
 def publish_reports_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay report lines as rebased JSON messages onto an offline topic folder."""
-    from freshlane.sources.publish import publish, report_messages
-
     t = _tables(spark, tables_dir)
     work = new_run_folder(spark, "publish_reports_topic")
     sent_at = datetime.now(timezone.utc).replace(tzinfo=None)
     staged = f"{work}/messages"
-    report_messages(t("report_csv"), sent_at).write.parquet(staged)
+    publish.report_messages(t("report_csv"), sent_at).write.parquet(staged)
     messages = spark.read.parquet(staged)
-    sent = publish(messages, {"kind": "files", "path": f"{work}/topic"})
+    sent = publish.publish(messages, {"kind": "files", "path": f"{work}/topic"})
     log.info("publish_reports_topic sent %d messages", sent)
     return messages
 
 
 def malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic messages that are not UTF-8 or not a JSON object."""
-    from freshlane.sources.topic import malformed
-
-    return malformed(_tables(spark, tables_dir)("report_messages"))
+    return topic.malformed(_tables(spark, tables_dir)("report_messages"))
 
 
 def _topic_source(tables_dir: str):
-    from freshlane.sources.topic import TopicSource
-
     # Files named report_messages*.parquet in the folder stand in for the topic.
-    return TopicSource(kind="files", path=f"{tables_dir.rstrip('/')}/report_messages*.parquet")
+    return topic.TopicSource(kind="files", path=f"{tables_dir.rstrip('/')}/report_messages*.parquet")
 
 
 def topic_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic from the earliest offset into bronze (checkpointed)."""
-    from freshlane.streaming.topic_ingest import IngestPaths, read_batches
-    from freshlane.streaming.topic_ingest import topic_to_bronze as run
-
     configure(spark)
     work = new_run_folder(spark, "topic_to_bronze")
-    paths = IngestPaths(f"{work}/bronze_reports", f"{work}/topic_quarantine", f"{work}/checkpoint")
-    run(spark, _topic_source(tables_dir), paths)
-    return read_batches(spark, paths.bronze)
+    paths = topic_ingest.IngestPaths(f"{work}/bronze_reports", f"{work}/topic_quarantine",
+                                     f"{work}/checkpoint")
+    topic_ingest.topic_to_bronze(spark, _topic_source(tables_dir), paths)
+    return topic_ingest.read_batches(spark, paths.bronze)
 
 
 def topic_backfill_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-shot backfill of bronze from whatever the topic holds, then stop."""
-    from freshlane.streaming.topic_ingest import IngestPaths, read_batches
-    from freshlane.streaming.topic_ingest import topic_to_bronze as run
-
     configure(spark)
     work = new_run_folder(spark, "topic_backfill_bounded")
-    paths = IngestPaths(f"{work}/bronze_reports", f"{work}/topic_quarantine", f"{work}/checkpoint")
-    run(spark, _topic_source(tables_dir), paths, limit=None, available_now=True)
-    return read_batches(spark, paths.bronze)
+    paths = topic_ingest.IngestPaths(f"{work}/bronze_reports", f"{work}/topic_quarantine",
+                                     f"{work}/checkpoint")
+    topic_ingest.topic_to_bronze(spark, _topic_source(tables_dir), paths, limit=None,
+                                 available_now=True)
+    return topic_ingest.read_batches(spark, paths.bronze)
 
 
 def ingest_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running (messages, ingested, quarantined) counts over the topic stream."""
-    from freshlane.streaming.topic_ingest import running_counts
-
     configure(spark)
     work = new_run_folder(spark, "ingest_running_count")
     out = f"{work}/counts"
-    running_counts(spark, _topic_source(tables_dir), out, f"{work}/checkpoint")
+    topic_ingest.running_counts(spark, _topic_source(tables_dir), out, f"{work}/checkpoint")
     return spark.read.parquet(out)
 
 
 def bronze_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the bronze table as a stream into silver (checkpointed file sink)."""
-    from freshlane.streaming.bronze_to_silver import bronze_stream_to_silver as run
-
     configure(spark)
     work = new_run_folder(spark, "bronze_stream_to_silver")
     silver_path = f"{work}/silver_reports"
-    run(spark, f"{tables_dir.rstrip('/')}/bronze_reports*.parquet", silver_path,
+    bronze_to_silver.bronze_stream_to_silver(
+        spark, f"{tables_dir.rstrip('/')}/bronze_reports*.parquet", silver_path,
         f"{work}/checkpoint", by_month=True)
     return read_layer(spark, silver_path, "silver_reports")
 
@@ -465,16 +449,13 @@ def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns one row per table: its column count and the rows loaded.
     """
-    from freshlane.sources.layers import conform
-    from freshlane.sources.layers import create_layers as create
-
     t = _tables(spark, tables_dir)
     work = new_run_folder(spark, "create_layers")
     database = "freshlane_" + work.rsplit("-", 1)[-1]
-    columns = create(spark, work, database)
+    columns = layers.create_layers(spark, work, database)
     loaded = []
     for table in ("bronze_reports", "silver_reports", "gold_metrics"):
-        conform(t(table), table).write.insertInto(f"{database}.{table}")
+        layers.conform(t(table), table).write.insertInto(f"{database}.{table}")
         loaded.append(spark.table(f"{database}.{table}").agg(
             F.lit(table).alias("table"), F.count(F.lit(1)).alias("rows_loaded")))
     counts = loaded[0].unionByName(loaded[1]).unionByName(loaded[2])
