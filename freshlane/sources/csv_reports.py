@@ -25,16 +25,18 @@ from freshlane.schemas import (
 REPORT_HEADER = REPORT_FIELDS + EXTRA_REPORT_FIELDS
 
 
-def csv_scan(spark: SparkSession, paths, header=REPORT_HEADER) -> DataFrame:
+def csv_scan(spark: SparkSession, paths, header=REPORT_HEADER, multiline: bool = True) -> DataFrame:
     """Read report CSV files as text cells, selected by header name.
 
-    Quotes are escaped by doubling, as spreadsheet exports write them, and
-    quoted cells may span lines.  Every cell stays text; a header missing
-    from a file gives null cells.  ``source_file`` is the file's path;
-    ``line_number`` is not known to the reader and is left null.
+    Quotes are escaped by doubling, as spreadsheet exports write them.  With
+    ``multiline`` quoted cells may span lines, but each file is then read by
+    one task; ``multiline=False`` lets Spark split large files.  Every cell
+    stays text; a header missing from a file gives null cells.
+    ``source_file`` is the file's path; ``line_number`` is not known to the
+    reader and is left null.
     """
     raw = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
         .option("inferSchema", False).option("mode", "PERMISSIVE").csv(paths)
     )
     cols = [F.col("_metadata.file_path").alias("source_file"),
