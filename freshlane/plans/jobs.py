@@ -282,9 +282,14 @@ def silver_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unprocessed_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows that no cleaned row points to yet, however old their date."""
+    """Raw rows that no cleaned row points to yet, however old their date.
+
+    The new ids are found on key columns and written first, then the rows
+    are fetched by a size-checked join, so wide raw rows are not shuffled.
+    """
     t = _tables(spark, tables_dir)
-    return checks.unprocessed_rows(t("bronze_reports"), t("silver_reports"))
+    work = new_run_folder(spark, "unprocessed_bronze")
+    return incremental.staged_new_rows(t("bronze_reports"), t("silver_reports"), f"{work}/keys")
 
 
 # --- incremental silver and the scheduled run --------------------------------

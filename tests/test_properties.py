@@ -191,3 +191,18 @@ def test_checked_stream_equals_batch_increment(spark, small_dir):
     # A restart finds no new files and changes nothing.
     checked_stream_to_silver(spark, landing, f"{work}/silver", work)
     assert spark.read.parquet(f"{work}/silver").count() == stored.count() + expected.accepted_count
+
+
+def test_key_fetch_is_the_same_either_side_of_the_broadcast_bound(spark, small_dir):
+    from freshlane.operators.checks import rows_with_keys, unprocessed_keys, unprocessed_rows
+
+    bronze = read_table(spark, small_dir, "bronze_reports")
+    silver_t = read_table(spark, small_dir, "silver_reports")
+    folder = _scratch() + "/keys"
+    unprocessed_keys(bronze, silver_t).write.parquet(folder)
+    keys = spark.read.parquet(folder)
+    n = keys.count()
+    want = sorted(r["id"] for r in unprocessed_rows(bronze, silver_t).collect())
+    small = sorted(r["id"] for r in rows_with_keys(bronze, keys, n).collect())
+    large = sorted(r["id"] for r in rows_with_keys(bronze, keys, n, broadcast_rows=0).collect())
+    assert small == large == want
