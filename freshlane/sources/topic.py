@@ -1,8 +1,8 @@
 """The report topic: decode messages, split malformed ones, build bronze rows.
 
-Messages are decoded and parsed with Spark's own JSON functions, in one
-projection, so the same code serves a batch read of the topic and every
-micro-batch of a stream.  Field names are matched exactly (case counts).
+Messages are decoded and parsed with Spark's own JSON functions and an
+explicit schema, in one projection, so the same code serves a batch read of
+the topic and every micro-batch of a stream.  Field names are matched exactly (case counts).
 Numbers are lenient: anything that is not a JSON number or decimal text
 becomes 0, so a message never fails to load for a bad number.
 """
@@ -27,7 +27,11 @@ NOT_JSON_OBJECT = "not_json_object"
 # meet the small sequential ids of file loads.
 PARTITION_SHIFT = 40
 
-_FIELDS_AS_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in REPORT_FIELDS])
+# The report fields of a message, each kept as a variant so that its JSON
+# type and exact digits survive the parse.
+REPORT_FIELDS_AS_VARIANTS = T.StructType(
+    [T.StructField(f, T.VariantType()) for f in REPORT_FIELDS]
+)
 
 
 @dataclass
@@ -98,30 +102,24 @@ def bronze_from_messages(messages: DataFrame, loaded_at: Column | None = None,
     missing or unparsable become ``number_default`` (``None`` keeps null).
     Retried messages give separate rows.
 
-    The value is parsed into a variant once, in a projection of its own;
-    every field is then read from the parsed value.
+    The value is parsed once, with an explicit schema of the eleven report
+    fields typed as variants: each field keeps its JSON type (string,
+    number, boolean, null) and numbers keep their exact digits.  Repeated
+    keys resolve to the last value.
     """
     good = decoded(messages).where(F.col("reason").isNull())
-    parsed = good.select("partition", "offset", "text", F.try_parse_json("text").alias("_v"))
-    v = F.col("_v")
-    # Objects with repeated keys are valid JSON that the variant parser
-    # refuses; read those with from_json (last value wins).
-    parsed = parsed.select(
-        "partition", "offset", "text", "_v",
-        F.when(v.isNull(), F.from_json(F.col("text"), _FIELDS_AS_TEXT)).alias("_fb"),
-    )
-    fb = F.col("_fb")
+    parsed = good.select("partition", "offset", "text",
+                         F.from_json(F.col("text"), REPORT_FIELDS_AS_VARIANTS).alias("_j"))
     fields = []
     for name in REPORT_FIELDS:
-        node = F.try_variant_get(v, f"$.{name}", "variant")
+        node = F.col("_j")[name]
         fields.append(F.schema_of_variant(node).alias(f"_t_{name}"))
-        fields.append(F.when(v.isNotNull(), F.try_variant_get(node, "$", "string"))
-                      .otherwise(fb[name]).alias(f"_s_{name}"))
-    extracted = parsed.select("partition", "offset", "text", v.isNotNull().alias("_ok"), *fields)
+        fields.append(F.try_variant_get(node, "$", "string").alias(f"_s_{name}"))
+    extracted = parsed.select("partition", "offset", "text", *fields)
 
     def text_field(name: str) -> Column:
         # A JSON string unchanged; null for absent keys and other JSON types.
-        return F.when(~F.col("_ok") | (F.col(f"_t_{name}") == "STRING"), F.col(f"_s_{name}"))
+        return F.when(F.col(f"_t_{name}") == "STRING", F.col(f"_s_{name}"))
 
     stamp = loaded_at if loaded_at is not None else F.current_timestamp()
     values = {
@@ -134,6 +132,8 @@ def bronze_from_messages(messages: DataFrame, loaded_at: Column | None = None,
     for fname, col in TEXT_FIELDS.items():
         values[col] = text_field(fname)
     for fname, col in NUMBER_FIELDS.items():
+        # Numbers and number texts alike go through the decimal text rule;
+        # booleans, nulls and other texts fall to the default.
         values[col] = lenient_decimal(F.col(f"_s_{fname}"), number_default)
     for name, dtype, _ in UNFILLED_BRONZE:
         values[name] = F.lit(None).cast(dtype)
