@@ -73,3 +73,11 @@ def test_silver_load_returns_layer_columns(spark, small_dir):
 
     assert jobs.silver_recomputed_load(spark, small_dir).columns == SILVER_COLUMNS
     assert jobs.bronze_stream_to_silver(spark, small_dir).columns == SILVER_COLUMNS
+
+
+def test_refresh_into_a_catalog_database(spark):
+    root = tempfile.mkdtemp(prefix="freshlane-refresh-")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS refresh_db LOCATION '{root}/refresh_db.db'")
+    _, n = refresh_layer(spark.range(4).withColumn("report_date", F.current_date()), root,
+                         "gold_view", database="refresh_db")
+    assert n == 4 and spark.table("refresh_db.gold_view").count() == 4
