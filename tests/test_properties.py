@@ -206,3 +206,12 @@ def test_key_fetch_is_the_same_either_side_of_the_broadcast_bound(spark, small_d
     small = sorted(r["id"] for r in rows_with_keys(bronze, keys, n).collect())
     large = sorted(r["id"] for r in rows_with_keys(bronze, keys, n, broadcast_rows=0).collect())
     assert small == large == want
+
+
+def test_new_rows_same_with_and_without_broadcast_probe(spark, small_dir):
+    bronze = read_table(spark, small_dir, "bronze_reports")
+    silver_t = read_table(spark, small_dir, "silver_reports")
+    a = incremental.staged_new_rows(bronze, silver_t, _scratch() + "/k")
+    b = incremental.staged_new_rows(bronze, silver_t, _scratch() + "/k", broadcast_rows=0)
+    want = sorted(r["id"] for r in incremental.new_rows(bronze, silver_t).collect())
+    assert sorted(r["id"] for r in a.collect()) == sorted(r["id"] for r in b.collect()) == want
