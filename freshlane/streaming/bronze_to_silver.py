@@ -53,18 +53,14 @@ def checked_stream_to_silver(spark: SparkSession, bronze_path: str, silver_path:
     ``<work>/silver_quarantine``.  ``silver_path`` must already hold the
     silver table (possibly empty).
     """
-    from pyspark.errors import AnalysisException
-
-    from freshlane.plans.incremental import QUARANTINE, silver_increment
+    from freshlane.plans.incremental import QUARANTINE, ensure_quarantine, silver_increment
 
     quarantine = f"{work.rstrip('/')}/silver_quarantine"
+    ensure_quarantine(spark, quarantine)
 
     def process(batch, batch_id: int) -> None:
         stored = spark.read.parquet(silver_path)
-        try:
-            quarantined = spark.read.parquet(quarantine)
-        except AnalysisException:
-            quarantined = None
+        quarantined = spark.read.parquet(quarantine)
         silver_increment(batch, stored, silver_path, f"{work}/staging", mode, profile,
                          QUARANTINE, quarantine, quarantined=quarantined)
 
