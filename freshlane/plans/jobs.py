@@ -33,6 +33,9 @@ from freshlane.streaming import bronze_to_silver, topic_ingest
 
 log = logging.getLogger(__name__)
 
+# Session view through which the jobs publish a rebuilt weekly table.
+PUBLISHED_GOLD = "freshlane_gold_metrics"
+
 
 def _run_clock() -> Column:
     """One timestamp (UTC, without zone) for every row a job run writes."""
@@ -79,7 +82,7 @@ def gold_threshold_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     work = new_run_folder(spark, "gold_threshold_rebuild")
     built = gold.threshold_gold(t("silver_reports"), calculated_at=_run_clock())
-    published, written = refresh_layer(built, work, "gold_metrics")
+    published, written = refresh_layer(built, work, "gold_metrics", view=PUBLISHED_GOLD)
     log.info("gold_threshold_rebuild wrote %d weekly rows", written)
     return published
 
@@ -90,7 +93,7 @@ def gold_forecast_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_run_folder(spark, "gold_forecast_rebuild")
     silver_df = t("silver_reports")
     built = forecast.forecast_gold(silver_df, calculated_at=_run_clock())
-    published, written = refresh_layer(built, work, "gold_metrics")
+    published, written = refresh_layer(built, work, "gold_metrics", view=PUBLISHED_GOLD)
     forecasted = published.join(
         forecast.pair_trends(silver_df).where("rows >= 2").select("vegetable", "top_district"),
         ["vegetable", "top_district"], "left_semi",
@@ -121,7 +124,8 @@ def forecast_update_existing_gold(spark: SparkSession, tables_dir: str) -> DataF
     updated.write.mode("overwrite").parquet(staged)
     staged_df = spark.read.parquet(staged)
     count = staged_df.where("_updated").count()
-    published, _ = refresh_layer(staged_df.drop("_updated"), work, "gold_metrics")
+    published, _ = refresh_layer(staged_df.drop("_updated"), work, "gold_metrics",
+                                 view=PUBLISHED_GOLD)
     log.info("forecast_update_existing_gold updated %d rows", count)
     return published
 
@@ -347,6 +351,7 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     published, result = incremental.scheduled_refresh(
         t("bronze_reports"), stored, f"{work}/silver_reports_increment", work,
         cleaned_at=clock, calculated_at=clock, base=stored, by_month=True,
+        view=PUBLISHED_GOLD,
     )
     log.info("scheduled_refresh appended %d silver rows, quarantined %d",
              result.accepted_count, result.rejected_count)

@@ -129,20 +129,21 @@ def append_layer(df: DataFrame, path: str, name: str = "rows", partition_by=None
     return int(obs.get.get("rows", 0))
 
 
-def refresh_layer(df: DataFrame, root: str, name: str,
-                  database: str | None = None) -> tuple[DataFrame, int]:
+def refresh_layer(df: DataFrame, root: str, name: str, database: str | None = None,
+                  view: str | None = None) -> tuple[DataFrame, int]:
     """Replace a layer in one step: write a new version, then repoint its view.
 
     Readers of the view see the old version until the new one is complete.
-    With ``database`` the view lives in that catalog database (kept across
-    sessions when the catalog is persistent); otherwise it is a view of
-    this session.  Returns the new layer (read through the view) and the
-    rows written.
+    The view is called ``view`` (default: the layer name).  With
+    ``database`` it lives in that catalog database (kept across sessions
+    when the catalog is persistent); otherwise it is a view of this session.
+    Returns the new layer (read through the view) and the rows written.
     """
     spark = df.sparkSession
     version = f"{root.rstrip('/')}/{name}/version={uuid.uuid4().hex}"
     written = append_layer(chronological(df), version, name)
-    target = f"{database}.{name}" if database else name
+    view = view or name
+    target = f"{database}.{view}" if database else view
     kind = "VIEW" if database else "TEMPORARY VIEW"
     spark.sql(f"CREATE OR REPLACE {kind} {target} AS SELECT * FROM parquet.`{version}`")
     return spark.table(target), written
