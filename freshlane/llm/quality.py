@@ -71,10 +71,10 @@ class FactorisationMachine:
         return float(1 / (1 + np.exp(-np.clip(odds, -40, 40))))
 
 
-def with_length(docs: DataFrame, *more: str) -> DataFrame:
-    """Key, text and stated length; a missing length column counts as unknown."""
+def with_length(docs: DataFrame, other: str) -> DataFrame:
+    """One other column, text and stated length; a missing length column counts as unknown."""
     length = F.col("n_chars").cast("long") if "n_chars" in docs.columns else F.lit(None).cast("long")
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), length.alias("n_chars"), *more)
+    return docs.select(other, F.coalesce("text", F.lit("")).alias("text"), length.alias("n_chars"))
 
 
 def fit_quality_model(sample: DataFrame, epochs: int = 12, batch: int = 128, seed: int = 7) -> FactorisationMachine:
@@ -135,4 +135,4 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
         scores = [shared.value.score(*features(text, length)) for text, length in zip(rows["text"], rows["n_chars"])]
         return {"doc_id": rows["doc_id"], "score": pa.array(scores, pa.float64())}
 
-    return map_batches(with_length(docs), convert, f"doc_id {kind}, score double")
+    return map_batches(with_length(docs, "doc_id"), convert, f"doc_id {kind}, score double")
