@@ -14,14 +14,24 @@ from pyspark.sql.types import StructType
 
 from freshlane.session import configure, new_run_folder
 
-# Rows handed to Python at once: whole texts, so few enough that long ones fit in memory.
-ROWS_PER_BATCH = 1000
+TEXT_CONF = {
+    # Rows handed to Python at once: whole texts, so few enough that long ones fit in memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    # Joins that need some texts only filter them by a Bloom filter of the keys (2 MB) before the shuffle.
+    # With more keys than it was made for the filter lets more texts pass, never fewer.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "2000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 24),
+}
 
 
 def text_session(spark: SparkSession) -> SparkSession:
-    """Apply the library's runtime options and keep Arrow batches of whole texts small."""
+    """Apply the library's runtime options and those for tables of whole texts."""
     configure(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    for key, value in TEXT_CONF.items():
+        spark.conf.set(key, value)
     return spark
 
 

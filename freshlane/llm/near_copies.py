@@ -127,18 +127,17 @@ def confirm_links(docs: DataFrame, hoods: DataFrame, size: int, percent: int) ->
     """Edges a, b between members of the same neighbourhood that connect them as their links do."""
 
     def to_sets(rows: dict[str, list]) -> dict[str, object]:
-        return {k: rows[k] for k in ("member", "hood", "weight")} | {
+        return {k: rows[k] for k in ("member", "hood", "leader", "n")} | {
             "grams": [shingles(text, size).tobytes() for text in rows["text"]]
         }
 
+    tops = hoods.groupBy("hood").agg(F.max(F.struct("weight", "member")).alias("top"), F.count("*").alias("n"))
+    members = stage(hoods.join(tops, "hood").select("member", "hood", F.col("top.member").alias("leader"), "n"), "members")
     texts_of = texts(docs).select(F.col("doc_id").alias("member"), "text")
-    sets = stage(
-        map_batches(texts_of.join(hoods, "member").select("member", "hood", "weight", "text"), to_sets,
-                    "member long, hood long, weight long, grams binary"), "sets",
-    )
-    tops = sets.groupBy("hood").agg(F.max(F.struct("weight", "member")).alias("top"), F.count("*").alias("n"))
-    tops = tops.select("hood", "n", F.col("top.member").alias("leader"))
-    led = tops.join(sets.select(F.col("member").alias("leader"), F.col("grams").alias("leader_grams")), "leader")
+    # The condition always holds; with it Spark filters texts by their ids before it shuffles them.
+    wanted = texts_of.join(members.where("n > 1"), "member").select(*members.columns, "text")
+    sets = stage(map_batches(wanted, to_sets, "member long, hood long, leader long, n long, grams binary"), "sets")
+    led = sets.where("member = leader").select("hood", F.col("grams").alias("leader_grams"))
 
     def to_leader(rows: dict[str, list]) -> dict[str, object]:
         near = []
