@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def iso_date(text: Column) -> Column:
@@ -13,6 +13,11 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
+def date_text(text: Column, pattern: str | None = None) -> Column:
+    """A date written in ``pattern`` (default: yyyy-MM-dd); null for anything else."""
+    return iso_date(text) if pattern is None else F.try_to_timestamp(text, F.lit(pattern)).cast("date")
+
+
 def week_start(date: Column) -> Column:
     """Monday on or before the date (weeks run Monday to Sunday)."""
     return F.trunc(date, "week")

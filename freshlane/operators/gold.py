@@ -88,8 +88,11 @@ def threshold_risk(total: Column, count: Column, high=rules.HIGH_RISK_PERCENT,
 
 
 def gold_id() -> Column:
-    """Display key of a weekly row: a 64-bit hash of its grain."""
-    return F.xxhash64(*[F.col(c) for c in GRAIN])
+    """Display key of a weekly row: a 64-bit hash of its grain.
+
+    The hash skips nulls, so each key is followed by whether it is null.
+    """
+    return F.xxhash64(*[part for c in GRAIN for part in (F.col(c), F.col(c).isNull())])
 
 
 def threshold_gold(silver: DataFrame, calculated_at: Column | None = None,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freshlane import rules
+from freshlane.functions.dates import week_start
 from freshlane.functions.numbers import exact_mean, round_mean
 from freshlane.schemas import D5, D8, D22
 
@@ -323,6 +324,35 @@ def kpi_snapshot(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataF
     return counts.unionByName(kpis).unionByName(top)
 
 
+def price_anomaly_weekly(silver: DataFrame) -> DataFrame:
+    """Per Monday week, vegetable and district: rows, rows flagged as price anomalies, and their share."""
+    anomalies = F.count_if(F.col("is_price_anomaly"))
+    return silver.groupBy(week_start(F.col("report_date")).alias("report_date"), "vegetable", "top_district").agg(
+        F.count(F.lit(1)).alias("records"), anomalies.alias("anomalies"),
+        (anomalies / F.count(F.lit(1))).alias("anomaly_share"),
+    )
+
+
+def district_weekly_wastage(silver: DataFrame) -> DataFrame:
+    """Per Monday week and district: production, waste and the wastage percent weighted by waste.
+
+    Rows without percent or waste carry no weight.  The mean is taken on whole
+    hundredths, so it rounds half away from zero exactly.
+    """
+    weight = F.when(F.col("wastage_percent").isNotNull() & (F.col("wasted_kg") > 0), F.col("wasted_kg") * 100)
+    sums = silver.groupBy(week_start(F.col("report_date")).alias("report_date"), "top_district").agg(
+        F.sum("production_kg").cast(D22).alias("total_production_kg"),
+        F.sum("wasted_kg").cast(D22).alias("total_wasted_kg"),
+        F.sum((F.col("wastage_percent") * 100 * weight).cast("decimal(28,0)")).alias("_n"),
+        F.sum(weight.cast("decimal(22,0)")).alias("_d"),
+    )
+    hundredths = F.expr("sign(_n) * ((2 * abs(_n) + _d) div (2 * _d))").cast("decimal(20,0)")
+    return sums.select(
+        "report_date", "top_district", "total_production_kg", "total_wasted_kg",
+        (hundredths / 100).cast(D5).alias("weighted_wastage_percent"),
+    )
+
+
 # --- Reference SQL (DuckDB dialect) over the layer tables --------------------
 # Means and percents are computed on integers and rounded half away from
 # zero, because DuckDB divides decimals in doubles.
@@ -544,3 +574,28 @@ SELECT * EXCLUDE (rn) FROM (
   FROM gold_metrics
 ) AS g WHERE rn = 1
 """
+
+PRICE_ANOMALY_WEEKLY_SQL = """
+SELECT CAST(date_trunc('week', report_date) AS DATE) AS report_date, vegetable, top_district,
+       count(*) AS records, count(*) FILTER (WHERE is_price_anomaly) AS anomalies,
+       CAST(count(*) FILTER (WHERE is_price_anomaly) AS DOUBLE) / count(*) AS anomaly_share
+FROM silver_reports GROUP BY ALL
+"""
+
+DISTRICT_WEEKLY_WASTAGE_SQL = """
+WITH w AS (
+  SELECT CAST(date_trunc('week', report_date) AS DATE) AS report_date, top_district, production_kg, wasted_kg,
+         CASE WHEN wastage_percent IS NOT NULL AND wasted_kg > 0 THEN CAST(wasted_kg * 100 AS HUGEINT) END AS weight,
+         CAST(wastage_percent * 100 AS HUGEINT) AS hundredths
+  FROM silver_reports
+), s AS (
+  SELECT report_date, top_district, sum(production_kg) AS production, sum(wasted_kg) AS waste,
+         sum(hundredths * weight) AS n, sum(weight) AS d
+  FROM w GROUP BY ALL
+)
+SELECT report_date, top_district, CAST(production AS DECIMAL(22,2)) AS total_production_kg,
+       CAST(waste AS DECIMAL(22,2)) AS total_wasted_kg,
+       CAST(CASE WHEN d > 0 THEN CAST(sign(n) * ((2 * abs(n) + d) // (2 * d)) AS DECIMAL(38,0)) * 0.01 END
+            AS DECIMAL(5,2)) AS weighted_wastage_percent
+FROM s
+"""

@@ -33,8 +33,10 @@ from freshlane.streaming import bronze_to_silver, topic_ingest
 
 log = logging.getLogger(__name__)
 
-# Session view through which the jobs publish a rebuilt weekly table.
-PUBLISHED_GOLD = "freshlane_gold_metrics"
+# Catalog view through which the jobs publish a rebuilt weekly table to all sessions.
+PUBLISHED = {"database": "freshlane_published", "view": "gold_metrics"}
+# Topic files read in one batch of a stream.
+FILES_PER_BATCH = 500
 
 
 def _run_clock() -> Column:
@@ -82,7 +84,7 @@ def gold_threshold_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     work = new_run_folder(spark, "gold_threshold_rebuild")
     built = gold.threshold_gold(t("silver_reports"), calculated_at=_run_clock())
-    published, written = refresh_layer(built, work, "gold_metrics", view=PUBLISHED_GOLD)
+    published, written = refresh_layer(built, work, "gold_metrics", **PUBLISHED)
     log.info("gold_threshold_rebuild wrote %d weekly rows", written)
     return published
 
@@ -93,7 +95,7 @@ def gold_forecast_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_run_folder(spark, "gold_forecast_rebuild")
     silver_df = t("silver_reports")
     built = forecast.forecast_gold(silver_df, calculated_at=_run_clock())
-    published, written = refresh_layer(built, work, "gold_metrics", view=PUBLISHED_GOLD)
+    published, written = refresh_layer(built, work, "gold_metrics", **PUBLISHED)
     forecasted = published.join(
         forecast.pair_trends(silver_df).where("rows >= 2").select("vegetable", "top_district"),
         ["vegetable", "top_district"], "left_semi",
@@ -125,7 +127,7 @@ def forecast_update_existing_gold(spark: SparkSession, tables_dir: str) -> DataF
     staged_df = spark.read.parquet(staged)
     count = staged_df.where("_updated").count()
     published, _ = refresh_layer(staged_df.drop("_updated"), work, "gold_metrics",
-                                 view=PUBLISHED_GOLD)
+                                 **PUBLISHED)
     log.info("forecast_update_existing_gold updated %d rows", count)
     return published
 
@@ -308,15 +310,11 @@ def _increment(spark: SparkSession, tables_dir: str, name: str, mode: str,
     t = _tables(spark, tables_dir)
     work = new_run_folder(spark, name)
     appended = f"{work}/silver_reports_increment"
-    try:
-        result = incremental.silver_increment(
-            t("bronze_reports"), t("silver_reports"), appended, f"{work}/staging", mode,
-            checks.BASIC, on_violation, f"{work}/silver_quarantine", _run_clock(),
-            by_month=True,
-        )
-    except incremental.ProfileViolationError as err:
-        log.warning("%s: %s", name, err)
-        return spark.createDataFrame([], t("silver_reports").schema).select(*SILVER_COLUMNS)
+    result = incremental.silver_increment(
+        t("bronze_reports"), t("silver_reports"), appended, f"{work}/staging", mode,
+        checks.BASIC, on_violation, f"{work}/silver_quarantine", _run_clock(),
+        by_month=True,
+    )
     log.info("%s appended %d rows, quarantined %d", name, result.accepted_count,
              result.rejected_count)
     if result.accepted_count == 0:
@@ -325,7 +323,7 @@ def _increment(spark: SparkSession, tables_dir: str, name: str, mode: str,
 
 
 def silver_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly increment: clean unprocessed rows, fail the batch on any violation."""
+    """Hourly increment: clean unprocessed rows; any violation raises an error and nothing is written."""
     return _increment(spark, tables_dir, "silver_incremental", silver.RECOMPUTED,
                       incremental.FAIL)
 
@@ -351,7 +349,7 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     published, result = incremental.scheduled_refresh(
         t("bronze_reports"), stored, f"{work}/silver_reports_increment", work,
         cleaned_at=clock, calculated_at=clock, base=stored, by_month=True,
-        view=PUBLISHED_GOLD,
+        **PUBLISHED,
     )
     log.info("scheduled_refresh appended %d silver rows, quarantined %d",
              result.accepted_count, result.rejected_count)
@@ -360,19 +358,14 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- report files, topic and streams ----------------------------------------
 
-def _next_id(df: DataFrame) -> int:
-    """One past the largest id of a table (1 for an empty table)."""
-    top = df.agg(F.max("id").alias("m")).first()["m"]
-    return int(top or 0) + 1
-
-
 def csv_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load report file lines into bronze; quarantine lines with unparsable cells."""
     t = _tables(spark, tables_dir)
     work = new_run_folder(spark, "csv_to_bronze")
     cells = t("report_csv")
-    first_id = _next_id(t("bronze_reports"))
-    written = append_layer(csv_reports.bronze_rows(cells, first_id), f"{work}/bronze_reports", "bronze")
+    rows = layers.number_densely(csv_reports.bronze_rows(cells), f"{work}/staging",
+                                 layers.next_file_id(t("bronze_reports")))
+    written = append_layer(rows, f"{work}/bronze_reports", "bronze")
     held = append_layer(csv_reports.unparsable_cells(cells), f"{work}/csv_quarantine", "quarantine")
     log.info("csv_to_bronze wrote %d rows; %d unparsable cells held back", written, held)
     return spark.read.parquet(f"{work}/bronze_reports")
@@ -419,7 +412,7 @@ def topic_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_run_folder(spark, "topic_to_bronze")
     paths = topic_ingest.IngestPaths(f"{work}/bronze_reports", f"{work}/topic_quarantine",
                                      f"{work}/checkpoint")
-    topic_ingest.topic_to_bronze(spark, _topic_source(tables_dir), paths)
+    topic_ingest.topic_to_bronze(spark, _topic_source(tables_dir), paths, FILES_PER_BATCH)
     return topic_ingest.read_batches(spark, paths.bronze)
 
 
@@ -429,8 +422,8 @@ def topic_backfill_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_run_folder(spark, "topic_backfill_bounded")
     paths = topic_ingest.IngestPaths(f"{work}/bronze_reports", f"{work}/topic_quarantine",
                                      f"{work}/checkpoint")
-    topic_ingest.topic_to_bronze(spark, _topic_source(tables_dir), paths, limit=None,
-                                 available_now=True)
+    taken = topic_ingest.backfill_topic(spark, _topic_source(tables_dir), paths)
+    log.info("topic_backfill_bounded consumed %d messages", taken)
     return topic_ingest.read_batches(spark, paths.bronze)
 
 
@@ -450,7 +443,7 @@ def bronze_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver_path = f"{work}/silver_reports"
     bronze_to_silver.bronze_stream_to_silver(
         spark, f"{tables_dir.rstrip('/')}/bronze_reports*.parquet", silver_path,
-        f"{work}/checkpoint", by_month=True)
+        f"{work}/checkpoint", max_files_per_trigger=FILES_PER_BATCH)
     return read_layer(spark, silver_path, "silver_reports")
 
 
@@ -473,6 +466,16 @@ def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_table.join(counts, "table")
 
 
+def price_anomaly_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week, vegetable and district: cleaned rows flagged for their market price, and their share."""
+    return reports.price_anomaly_weekly(_tables(spark, tables_dir)("silver_reports"))
+
+
+def district_weekly_wastage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week and district: production, waste and the waste-weighted wastage percent."""
+    return reports.district_weekly_wastage(_tables(spark, tables_dir)("silver_reports"))
+
+
 # --- published weekly table ---------------------------------------------------
 
 def gold_duplicate_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:

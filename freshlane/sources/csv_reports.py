@@ -7,10 +7,13 @@ projection (no shuffle), so files load in parallel on every executor.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshlane.functions.dates import iso_date
+from freshlane.functions.dates import date_text
 from freshlane.functions.numbers import strict_decimal
 from freshlane.functions.text import missing_to_null
 from freshlane.schemas import (
@@ -25,32 +28,47 @@ from freshlane.schemas import (
 REPORT_HEADER = REPORT_FIELDS + EXTRA_REPORT_FIELDS
 
 
-def csv_scan(spark: SparkSession, paths, header=REPORT_HEADER, multiline: bool = True) -> DataFrame:
-    """Read report CSV files as text cells, selected by header name.
+def csv_scan(spark: SparkSession, paths, header=REPORT_HEADER, multiline: bool = False) -> DataFrame:
+    """Read report CSV files as text cells, selected by each file's own header names.
 
-    Quotes are escaped by doubling, as spreadsheet exports write them.  With
-    ``multiline`` quoted cells may span lines, but each file is then read by
-    one task; ``multiline=False`` lets Spark split large files.  Every cell
-    stays text; a header missing from a file gives null cells.
-    ``source_file`` is the file's path; ``line_number`` is not known to the
-    reader and is left null.
+    Files may differ in columns and their order: a first pass finds their header
+    lines, and files with equal headers are read together.  Quotes are escaped by
+    doubling, as spreadsheet exports write them.  ``multiline=True`` lets quoted
+    cells span lines, but each file is then read by one task.  Every cell stays
+    text; a header missing from a file gives null cells.  ``source_file`` is the
+    file's path; ``line_number`` is not known to the reader and is left null.
     """
-    raw = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
-        .option("inferSchema", False).option("mode", "PERMISSIVE").csv(paths)
+    path = F.col("_metadata.file_path")
+    lines = spark.read.text(paths).where("_metadata.file_block_start = 0")
+    headers = (
+        lines.select(path.alias("file"), F.monotonically_increasing_id().alias("line"), "value")
+        .groupBy("file").agg(F.min_by("value", "line").alias("header"))
+        .groupBy("header").agg(F.collect_list("file").alias("files")).collect()
     )
-    cols = [F.col("_metadata.file_path").alias("source_file"),
-            F.lit(None).cast("long").alias("line_number")]
-    for name in header:
-        cols.append(F.col(f"`{name}`") if name in raw.columns else F.lit(None).cast("string").alias(name))
-    return raw.select(*cols)
+    groups = []
+    for line, files in headers:
+        names = next(csv.reader([line.removeprefix("\ufeff")]), [])
+        columns = [f"_c{i}" for i in range(len(names))]
+        cells = (
+            spark.read.schema(", ".join(f"{c} string" for c in columns) or "_c0 string")
+            .option("header", True).option("escape", '"').option("multiLine", multiline).csv(paths)
+            .where(path.isin(files))
+        )
+        place = {name.strip(): column for column, name in reversed(list(zip(columns, names)))}
+        groups.append(cells.select(
+            path.alias("source_file"), F.lit(None).cast("long").alias("line_number"),
+            *(F.col(place[h]).alias(h) if h in place else F.lit(None).cast("string").alias(h) for h in header),
+        ))
+    if not groups:
+        return spark.createDataFrame([], "source_file string, line_number long, " + ", ".join(f"`{h}` string" for h in header))
+    return reduce(DataFrame.unionByName, groups)
 
 
 def _header_columns(cells: DataFrame) -> list[str]:
     return [c for c in cells.columns if c not in ("source_file", "line_number")]
 
 
-def parsed_cells(cells: DataFrame) -> DataFrame:
+def parsed_cells(cells: DataFrame, date_format: str | None = None) -> DataFrame:
     """Cells with missing markers nulled, plus parsed date, numbers and per-cell errors.
 
     Adds ``_date``, one ``_n_<field>`` per number field, ``_bad_<field>``
@@ -59,7 +77,7 @@ def parsed_cells(cells: DataFrame) -> DataFrame:
     """
     header = _header_columns(cells)
     present = {c: missing_to_null(F.col(f"`{c}`")) for c in header}
-    date = iso_date(present["Report_Date"]) if "Report_Date" in present else F.lit(None).cast("date")
+    date = date_text(present["Report_Date"], date_format) if "Report_Date" in present else F.lit(None).cast("date")
     numbers = {f: strict_decimal(present[f]) for f in NUMBER_FIELDS if f in present}
     failed = {}
     if "Report_Date" in present:
@@ -79,9 +97,9 @@ def parsed_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def unparsable_cells(cells: DataFrame) -> DataFrame:
+def unparsable_cells(cells: DataFrame, date_format: str | None = None) -> DataFrame:
     """One row per (line, column) whose cell is present but cannot be parsed."""
-    parsed = parsed_cells(cells).where(~F.col("_ok"))
+    parsed = parsed_cells(cells, date_format).where(~F.col("_ok"))
     fields = [c[len("_bad_"):] for c in parsed.columns if c.startswith("_bad_")]
     # A bad cell is present, so its column still holds the text as written.
     bad = F.array_compact(F.array(*[
@@ -99,14 +117,15 @@ def raw_json(columns) -> Column:
                      {"ignoreNullFields": "false"})
 
 
-def bronze_rows(cells: DataFrame, first_id: int = 1, loaded_at: Column | None = None) -> DataFrame:
-    """Bronze rows for the lines whose cells all parse.
+def bronze_rows(cells: DataFrame, first_id: int = 1, loaded_at: Column | None = None,
+                date_format: str | None = None) -> DataFrame:
+    """Bronze rows for the lines whose cells all parse; dates are yyyy-MM-dd unless ``date_format`` says otherwise.
 
     ``id`` is unique and at least ``first_id``; text cells are copied
     unchanged; numbers keep 6 places; the 13 unfilled columns are null.
     """
     header = _header_columns(cells)
-    parsed = parsed_cells(cells).where(F.col("_ok"))
+    parsed = parsed_cells(cells, date_format).where(F.col("_ok"))
     stamp = loaded_at if loaded_at is not None else F.current_timestamp()
     values = {
         "id": F.lit(first_id).cast("long") + F.monotonically_increasing_id(),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshlane.schemas import BRONZE, GOLD, LAYER_SPECS, SILVER
@@ -84,6 +84,32 @@ def stamp_rows(df: DataFrame, name: str, first_id: int | None = None) -> DataFra
     return conform(stamped, name)
 
 
+# Ids from here on belong to topic messages; file loads count up from 1 below it.
+FIRST_TOPIC_ID = 1 << 40
+
+
+def next_file_id(bronze: DataFrame) -> int:
+    """One past the largest id that a file load has given (1 if there is none)."""
+    return (bronze.where(F.col("id") < FIRST_TOPIC_ID).agg(F.max("id")).first()[0] or 0) + 1
+
+
+def number_densely(df: DataFrame, staging: str, first_id: int) -> DataFrame:
+    """Replace ``id`` by consecutive numbers from ``first_id``.
+
+    The rows are written to ``staging`` first, with the id of the task that wrote
+    them and their place in it.  Only the number of rows of each task is summed up.
+    """
+    df.withColumn("id", F.monotonically_increasing_id()).write.parquet(staging)
+    staged = df.sparkSession.read.parquet(staging)
+    task, place = F.shiftright("id", 33), F.col("id").bitwiseAND((1 << 33) - 1)
+    sizes = staged.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select("_task", before.alias("_before"))
+    return staged.join(F.broadcast(starts), task == F.col("_task")).withColumn(
+        "id", F.lit(first_id) + F.col("_before") + place
+    ).select(*df.columns)
+
+
 # Folder column of month-partitioned layer tables (yyyy-MM of report_date).
 MONTH = "report_month"
 
@@ -97,11 +123,11 @@ def append_by_month(df: DataFrame, path: str, name: str = "rows") -> int:
     """Append rows to a month-partitioned table, dates ordered inside each file.
 
     Date-range readers then skip whole month folders, and row groups inside
-    a month by their min/max dates.  The sort is local (no shuffle) and its
-    leading month key already satisfies the partitioned writer.
+    a month by their min/max dates.  Rows are first gathered by month, so that a
+    month gets few files; adaptive execution splits large months and merges small ones.
     """
-    return append_layer(with_month(df).sortWithinPartitions(MONTH, "report_date"), path, name,
-                        partition_by=[MONTH])
+    gathered = with_month(df).hint("rebalance", F.col(MONTH))
+    return append_layer(gathered.sortWithinPartitions(MONTH, "report_date"), path, name, partition_by=[MONTH])
 
 
 def chronological(df: DataFrame, keys=("report_date",)) -> DataFrame:
@@ -135,8 +161,8 @@ def refresh_layer(df: DataFrame, root: str, name: str, database: str | None = No
 
     Readers of the view see the old version until the new one is complete.
     The view is called ``view`` (default: the layer name).  With
-    ``database`` it lives in that catalog database (kept across sessions
-    when the catalog is persistent); otherwise it is a view of this session.
+    ``database`` it lives in that catalog database, created if absent, where
+    other sessions read it too; otherwise it is a view of this session.
     Returns the new layer (read through the view) and the rows written.
     """
     spark = df.sparkSession
@@ -145,6 +171,8 @@ def refresh_layer(df: DataFrame, root: str, name: str, database: str | None = No
     view = view or name
     target = f"{database}.{view}" if database else view
     kind = "VIEW" if database else "TEMPORARY VIEW"
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"CREATE OR REPLACE {kind} {target} AS SELECT * FROM parquet.`{version}`")
     return spark.table(target), written
 

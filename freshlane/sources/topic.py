@@ -18,15 +18,11 @@ from pyspark.sql import types as T
 from freshlane.functions.dates import iso_date
 from freshlane.functions.numbers import lenient_decimal
 from freshlane.schemas import BRONZE_COLUMNS, MESSAGES, NUMBER_FIELDS, REPORT_FIELDS, TEXT_FIELDS, UNFILLED_BRONZE
+from freshlane.sources.layers import FIRST_TOPIC_ID
 
 INVALID_UTF8 = "invalid_utf8"
 NOT_JSON_OBJECT = "not_json_object"
 
-# Topic rows get ids in a band of their own: ((partition + 1) << 40) + offset.
-# They are unique per topic, stable across restarts and replays, and never
-# meet the small sequential ids of file loads.
-PARTITION_SHIFT = 40
-
 # The report fields of a message, each kept as a variant so that its JSON
 # type and exact digits survive the parse.
 REPORT_FIELDS_AS_VARIANTS = T.StructType(
@@ -71,18 +67,33 @@ def stream_topic(spark: SparkSession, source: TopicSource, max_per_trigger: int
     return reader.parquet(source.path)
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether text is exactly one well-formed JSON object.
+
+    Spark's JSON functions stop at the end of the first value and accept single
+    quotes.  As part of an array, text after the object (or a second object) shows
+    as a wrong length or a parse error; the strict parse finds bad characters.
+    """
+    strict = F.from_json(text, "broken string", {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"})
+    return (
+        F.json_object_keys(text).isNotNull()
+        & F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+        & F.json_array_length(F.concat(F.lit("[0,"), text, F.lit("]"))).eqNullSafe(2)
+        & strict["broken"].isNull()
+    )
+
+
 def decoded(messages: DataFrame) -> DataFrame:
     """Messages plus ``text`` (value as UTF-8) and ``reason`` (null when usable).
 
     ``invalid_utf8`` when the bytes are not UTF-8; ``not_json_object`` when
-    the text is not one complete JSON object (a null value included).  The
-    object test uses Spark's streaming JSON key reader, which builds nothing.
+    the text is not one complete JSON object (a null value included).
     """
     text = F.col("value").cast("string")
     reason = (
         F.when(F.col("value").isNull(), F.lit(NOT_JSON_OBJECT))
         .when(~F.is_valid_utf8(text), F.lit(INVALID_UTF8))
-        .when(F.json_object_keys(text).isNull(), F.lit(NOT_JSON_OBJECT))
+        .when(~is_json_object(text), F.lit(NOT_JSON_OBJECT))
     )
     return messages.withColumn("text", text).withColumn("reason", reason)
 
@@ -123,7 +134,8 @@ def bronze_from_messages(messages: DataFrame, loaded_at: Column | None = None,
 
     stamp = loaded_at if loaded_at is not None else F.current_timestamp()
     values = {
-        "id": ((F.col("partition").cast("long") + 1) * F.lit(1 << PARTITION_SHIFT))
+        # A band for each partition: unique, the same after a replay, and above the ids of file loads.
+        "id": ((F.col("partition").cast("long") + 1) * F.lit(FIRST_TOPIC_ID))
         + F.col("offset"),
         "raw": F.col("text"),
         "report_date": iso_date(text_field("Report_Date")),

@@ -1,11 +1,11 @@
 """Stream the report topic into bronze, with quarantine and a running count.
 
-Each micro-batch is decoded once (persisted), then written twice: usable
-messages to bronze, the rest to the quarantine table.  Outputs go to one
-folder per batch id, overwritten on replay, so a batch that is retried
-after a failure or a restart is written exactly once; the checkpoint keeps
-the consumed offsets, so a rerun only reads new messages.  No watermark is
-used: a late report is loaded whatever its date.
+Each batch is read and decoded for bronze, and again for the quarantine
+table, which is cheaper than keeping it.  Outputs go to one folder per batch
+id, overwritten on replay, so a batch that is retried after a failure or a
+restart is written exactly once; the checkpoint keeps the consumed offsets, so
+a rerun only reads new messages.  No watermark is used: a late report is loaded
+whatever its date.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshlane.sources.topic import TopicSource, bronze_from_messages, decoded, stream_topic
+from freshlane.sources.topic import TopicSource, bronze_from_messages, decoded, malformed, read_topic, stream_topic
+
+# Last offset that each run of a backfill took from a partition.
+RANGES = "run bigint, topic string, partition int, last_offset bigint"
 
 
 @dataclass
@@ -27,30 +30,20 @@ class IngestPaths:
 
 def _batch_writer(paths: IngestPaths, number_default=0):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            stamp = F.current_timestamp()
-            good = bronze_from_messages(batch, stamp, number_default)
-            bad = decoded(batch).where(F.col("reason").isNotNull()).select(
-                "topic", "partition", "offset", "reason", "value")
-            good.write.mode("overwrite").parquet(f"{paths.bronze}/batch_id={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        good = bronze_from_messages(batch, F.current_timestamp(), number_default)
+        good.write.mode("overwrite").parquet(f"{paths.bronze}/batch_id={batch_id}")
+        malformed(batch).write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
     return write
 
 
 def topic_to_bronze(spark: SparkSession, source: TopicSource, paths: IngestPaths,
-                    limit: int | None = None, max_per_trigger: int | None = None,
+                    max_per_trigger: int | None = None,
                     number_default=0, available_now: bool = True):
     """Start (and, with ``available_now``, finish) the topic -> bronze stream.
 
-    ``limit`` caps the messages consumed over the life of the checkpoint,
-    malformed ones included.  Returns the finished (or running) query.
+    ``max_per_trigger`` bounds a batch.  Returns the finished (or running) query.
     """
     stream = stream_topic(spark, source, max_per_trigger)
-    if limit is not None:
-        stream = stream.limit(limit)
     writer = (stream.writeStream.foreachBatch(_batch_writer(paths, number_default))
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -60,6 +53,42 @@ def topic_to_bronze(spark: SparkSession, source: TopicSource, paths: IngestPaths
     return query
 
 
+def backfill_topic(spark: SparkSession, source: TopicSource, paths: IngestPaths,
+                   limit: int | None = None, number_default=0) -> int:
+    """Load messages not yet consumed, at most ``limit`` of them, and stop; returns their number.
+
+    A limit is turned into a last offset for each partition.  These are recorded
+    under ``paths.checkpoint`` once the rows are written, so the next run goes on
+    behind them; a run that failed before is repeated and overwrites its own rows.
+    ``paths`` belong to the backfill alone, not also to a stream.
+    """
+    ledger = f"{paths.checkpoint}/ranges"
+    spark.createDataFrame([], RANGES).write.mode("append").parquet(ledger)
+    done = spark.read.schema(RANGES).parquet(ledger)
+    run = (done.agg(F.max("run")).first()[0] or 0) + 1
+    partition = ["topic", "partition"]
+    seen = done.groupBy(*partition).agg(F.max("last_offset").alias("seen"))
+    waiting = (read_topic(spark, source).join(F.broadcast(seen), partition, "left")
+               .where("seen is null or offset > seen").drop("seen"))
+    counts = waiting.groupBy(*partition).agg(F.count(F.lit(1)), F.max("offset")).orderBy(*partition)
+    ranges, taken = [], 0
+    for topic, number, count, last in counts.collect():
+        left = count if limit is None else min(count, limit - taken)
+        if left <= 0:
+            break
+        if left < count:
+            own = waiting.where((F.col("topic") == topic) & (F.col("partition") == number))
+            last = own.select("offset").orderBy("offset").limit(left).agg(F.max("offset")).first()[0]
+        ranges.append((run, topic, number, last))
+        taken += left
+    if ranges or run == 1:
+        chosen = spark.createDataFrame(ranges, RANGES)
+        batch = waiting.join(F.broadcast(chosen.drop("run")), partition).where("offset <= last_offset")
+        _batch_writer(paths, number_default)(batch.drop("last_offset"), run)
+        chosen.write.mode("append").parquet(ledger)
+    return taken
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """A table written one folder per batch, without the batch column."""
     return spark.read.parquet(path).drop("batch_id")
