@@ -6,7 +6,7 @@ given share of their union. Groups are connected through links.
 1. Documents with equal sets form one class; only one of each goes on.
 2. A class's signature has 64 coordinates. Its document is posted under each
    (coordinate, value) pair. Linked documents agree in at least ``MATCHES`` of them
-   but for a chance of about one in 50,000, so a class with fewer shared postings
+   but for a chance of about one in 23,000, so a class with fewer shared postings
    is skipped, and the others are read from the rarest posting on, only as far as a
    partner with enough agreement must have turned up. Common passages fill the
    longest postings, which this leaves unread.
