@@ -19,6 +19,7 @@ from freshlane import rules
 from freshlane.functions.dates import week_start
 from freshlane.functions.numbers import exact_mean, round_mean
 from freshlane.schemas import D5, D8, D22
+from freshlane.session import checkpoint_root
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -259,6 +260,11 @@ def wastage_kpis(silver: DataFrame) -> DataFrame:
         F.max("wastage_percent").alias("_max"),
         F.sum("total_wastage_cost").alias("_cost"),
     )
+    return _kpi_row(agg)
+
+
+def _kpi_row(agg: DataFrame) -> DataFrame:
+    """The business KPIs from one row of mean, maximum and cost over positive wastage."""
     has_mean = F.coalesce(F.col("_mean"), F.lit(0.0)) != 0.0
     return agg.select(
         F.when(has_mean, F.col("_mean")).otherwise(F.lit(0.0)).alias("avg_wastage_percent"),
@@ -270,13 +276,13 @@ def wastage_kpis(silver: DataFrame) -> DataFrame:
 
 def top_items(silver: DataFrame, k: int = 3) -> DataFrame:
     """Vegetables with the highest mean cleaned percent (zeros included)."""
-    return (
-        silver.groupBy("vegetable")
-        .agg(exact_mean(F.sum("wastage_percent"), F.count("wastage_percent"))
-             .cast("double").alias("avg_wastage"))
-        .orderBy(F.col("avg_wastage").desc_nulls_first(), F.col("vegetable").asc_nulls_first())
-        .limit(k)
-    )
+    means = silver.groupBy("vegetable").agg(
+        exact_mean(F.sum("wastage_percent"), F.count("wastage_percent")).cast("double").alias("avg_wastage"))
+    return _highest(means, k)
+
+
+def _highest(means: DataFrame, k: int) -> DataFrame:
+    return means.orderBy(F.col("avg_wastage").desc_nulls_first(), F.col("vegetable").asc_nulls_first()).limit(k)
 
 
 def gold_stats(gold: DataFrame) -> DataFrame:
@@ -298,13 +304,31 @@ KPI_SCHEMA = T.StructType([
 
 
 def kpi_snapshot(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """All monitoring gauges as (metric, label, value) rows, built afresh."""
+    """All monitoring gauges as (metric, label, value) rows, built afresh.
+
+    The cleaned layer's values are read once, into sums per vegetable; its gauges
+    are taken from that small table.
+    """
+    checkpoint_root(silver.sparkSession)
+    pct = F.col("wastage_percent")
+    positive = F.when(pct > 0, pct)
+    items = silver.groupBy("vegetable").agg(
+        exact_mean(F.sum(pct), F.count(pct)).cast("double").alias("avg_wastage"),
+        F.sum(positive).alias("positive"), F.count(positive).alias("positive_rows"),
+        F.max(positive).alias("highest"), F.sum(F.when(pct > 0, F.col("total_wastage_cost"))).alias("cost"),
+    ).checkpoint()
+    # The sum keeps its first type, so that the mean has as many places as one taken directly.
+    total = F.sum("positive").cast(items.schema["positive"].dataType)
+    overall = items.agg(
+        exact_mean(total, F.sum("positive_rows")).cast("double").alias("_mean"),
+        F.max("highest").alias("_max"), F.sum("cost").alias("_cost"),
+    )
     counts = layer_counts(bronze, silver, gold).select(
         F.concat(F.col("layer"), F.lit("_layer_row_count")).alias("metric"),
         F.lit(None).cast("string").alias("label"),
         F.col("row_count").cast("double").alias("value"),
     )
-    kpis = wastage_kpis(silver).select(
+    kpis = _kpi_row(overall).select(
         F.explode(F.array(
             F.struct(F.lit("total_wastage_percentage").alias("metric"),
                      F.col("avg_wastage_percent").cast("double").alias("value")),
@@ -316,7 +340,7 @@ def kpi_snapshot(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataF
         F.lit(None).cast("string").alias("label"),
         F.col("kv.value").alias("value"),
     )
-    top = top_items(silver).select(
+    top = _highest(items, 3).select(
         F.lit("top_vegetable_wastage").alias("metric"),
         F.col("vegetable").alias("label"),
         F.col("avg_wastage").alias("value"),

@@ -9,8 +9,8 @@ partitioned on (column, value) and checkpointed so that the partition
 boundaries stay fixed.  Per-partition totals (one row per partition) give
 each partition's rank offset, a running sum inside each partition gives
 every value's rank interval, and the few target ranks are joined onto
-those intervals.  The approximate version uses ``percentile_approx``,
-whose memory per group is bounded by its accuracy.
+those intervals.  The approximate version reads the table once, with
+``percentile_approx``, whose memory per column is bounded by its accuracy.
 """
 
 from __future__ import annotations
@@ -35,14 +35,18 @@ def long_values(df: DataFrame, columns) -> DataFrame:
     return wide.unpivot([], list(columns), "column", "value").where(F.col("value").isNotNull())
 
 
-def _moments(values: DataFrame) -> DataFrame:
-    return values.groupBy("column").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+def _summary(df: DataFrame, columns, **more) -> DataFrame:
+    """One row per column from a single wide aggregate: count, moments, extremes and
+    ``more`` aggregates, each a function of the column as a double."""
+    cells = []
+    for c in columns:
+        v = F.col(c).cast("double")
+        cells.append(F.struct(
+            F.lit(c).alias("column"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"),
+            *[build(v).alias(name) for name, build in more.items()],
+        ))
+    return df.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
 def exact_quantiles(values: DataFrame, counts: DataFrame, probs=QUARTILES) -> DataFrame:
@@ -105,32 +109,22 @@ def exact_quantiles(values: DataFrame, counts: DataFrame, probs=QUARTILES) -> Da
     ])
 
 
-def approx_quantiles(values: DataFrame, probs=QUARTILES, accuracy: int = 10000) -> DataFrame:
-    """Quantiles per column from ``percentile_approx`` (values present in the column)."""
-    agg = values.groupBy("column").agg(
-        F.percentile_approx("value", list(probs), accuracy).alias("_qs")
-    )
-    return agg.select("column", *[
-        F.col("_qs")[i].alias(f"q{int(round(p * 100))}") for i, p in enumerate(probs)
-    ])
-
-
-def describe_numeric(df: DataFrame, columns=None, exact: bool = True) -> DataFrame:
+def describe_numeric(df: DataFrame, columns=None, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Per column: count, mean, sample std, min, interpolated quartiles, max.
 
-    Columns without values get a row of nulls (count 0).
+    Columns without values get a row of nulls (count 0).  With ``exact=False`` the
+    quartiles are values present in the column, found in the same single pass.
     """
     columns = list(columns or SILVER_MEASURES)
-    values = long_values(df, columns)
-    moments = _moments(values)
-    quant = exact_quantiles(values, moments) if exact else approx_quantiles(values)
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
-    out = names.join(moments, "column", "left").join(quant, "column", "left")
-    return out.select(
-        "column",
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        *[F.col(c).cast("double").alias(c) for c in STAT_COLUMNS[2:]],
-    )
+    if exact:
+        checkpoint_root(df.sparkSession)
+        # One row per column, used twice below.
+        moments = _summary(df, columns).checkpoint()
+        out = moments.join(exact_quantiles(long_values(df, columns), moments), "column", "left")
+    else:
+        found = _summary(df, columns, quartiles=lambda v: F.percentile_approx(v, list(QUARTILES), accuracy))
+        out = found.select("*", *[F.col("quartiles")[i].alias(q) for i, q in enumerate(("q25", "q50", "q75"))])
+    return out.select("column", "count", *[F.col(c).cast("double").alias(c) for c in STAT_COLUMNS[2:]])
 
 
 def _describe_sql() -> str:

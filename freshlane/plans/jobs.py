@@ -93,13 +93,11 @@ def gold_forecast_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the weekly layer with pair trends, forecasts and trend risk."""
     t = _tables(spark, tables_dir)
     work = new_run_folder(spark, "gold_forecast_rebuild")
-    silver_df = t("silver_reports")
-    built = forecast.forecast_gold(silver_df, calculated_at=_run_clock())
+    built = forecast.forecast_gold(t("silver_reports"), calculated_at=_run_clock())
     published, written = refresh_layer(built, work, "gold_metrics", **PUBLISHED)
-    forecasted = published.join(
-        forecast.pair_trends(silver_df).where("rows >= 2").select("vegetable", "top_district"),
-        ["vegetable", "top_district"], "left_semi",
-    ).count()
+    # Pairs with two rows or more have a forecast; the weekly table holds their row counts.
+    pairs = published.groupBy(*forecast.PAIR).agg(F.sum("records_aggregated").alias("rows"), F.count(F.lit(1)).alias("weeks"))
+    forecasted = pairs.where("rows >= 2").agg(F.coalesce(F.sum("weeks"), F.lit(0))).first()[0]
     log.info("gold_forecast_rebuild wrote %d rows, %d with a forecast", written, forecasted)
     return published
 

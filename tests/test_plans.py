@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from freshlane.operators import checks, forecast, gold, reports, silver
+from freshlane.operators import checks, forecast, gold, reports, silver, stats
 from freshlane.sources.layers import read_table
 from freshlane.sources.topic import bronze_from_messages
 
@@ -37,3 +37,14 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     b = read_table(spark, small_dir, "bronze_reports")
     plan = _plan(reports.mean_wastage(b))
     assert "ReadSchema: struct<wastage_percent:decimal(18,6)>" in plan, plan
+
+
+def test_approximate_description_reads_the_table_once(spark, small_dir):
+    plan = _plan(stats.describe_numeric(read_table(spark, small_dir, "silver_reports"), exact=False), "simple")
+    assert plan.count("FileScan") == 1, plan
+
+
+def test_kpi_snapshot_reads_cleaned_values_once(spark, small_dir):
+    b, s = read_table(spark, small_dir, "bronze_reports"), read_table(spark, small_dir, "silver_reports")
+    plan = _plan(reports.kpi_snapshot(b, s, s), "simple")
+    assert "wastage_percent" not in "".join(line for line in plan.splitlines() if "FileScan" in line), plan
