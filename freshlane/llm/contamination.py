@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import string
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -83,13 +84,14 @@ class ItemBlock:
         return out
 
 
-def item_blocks(items: DataFrame, threshold: float) -> list[ItemBlock]:
-    """Items in blocks of bounded size. Items without id or words are in no document."""
+def item_blocks(items: DataFrame, threshold: float) -> Iterator[ItemBlock]:
+    """Items in blocks of bounded size, built one after another. Items without id or words are in no document."""
     items = items.select("item_id", "text").where("item_id is not null and text is not null")
     count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     blocks = max(1, -(-count // ITEMS_PER_BLOCK), -(-size // BYTES_PER_BLOCK))
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return [ItemBlock(items.where(number == b).distinct().collect(), threshold) for b in range(blocks)]
+    for block in range(blocks):
+        yield ItemBlock(items.where(number == block).distinct().collect(), threshold)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
