@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,29 @@ def map_batches(
     return df.mapInArrow(run, result)
 
 
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each key, from batches sorted by key; only one key's rows are held at once."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(key) for key in keys]
+        changes = np.zeros(batch.num_rows - 1, bool)
+        for column in columns:
+            changes |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        starts = [0, *(np.flatnonzero(changes) + 1), batch.num_rows]
+        for low, high in zip(starts, starts[1:]):
+            own = tuple(column[low].as_py() for column in columns)
+            if held and own != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(low, high - low))
+            last = own
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """Two independent 64-bit hashes of each word, one row a word."""
     joined = b"".join(map(xxhash.xxh3_128_digest, words))

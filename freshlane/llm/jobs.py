@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from freshlane.llm import (
     contamination,
+    divergence,
     near_copies,
     pieces,
     private_data,
@@ -21,6 +22,7 @@ from freshlane.llm import (
     secret_ledger,
     top_k,
     toxicity,
+    vector_copies,
     web_archive,
 )
 from freshlane.llm.common import held_out, labelled_sample, table
@@ -106,3 +108,13 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels")
     sample = labelled_sample(docs, labels, "quality", SAMPLE_TEXTS, ~held_out(F.col("doc_id")))
     return judged(quality.score_quality(docs, quality.fit_quality_model(sample)), 0.3)
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and the terms that it overuses."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label whose cosine is 0.98 or more."""
+    return vector_copies.group_near_copies(table(spark, folder, "embeddings"))

@@ -119,3 +119,63 @@ def archived(pages: dict[int, str | None], least: int = 1000) -> dict[int, tuple
         i: (len(p), hashlib.sha1(p).hexdigest(), *(("revisit", largest[p]) if largest.get(p, i) != i else ("response", None)))
         for i, p in data.items()
     }
+
+
+def source_audit(rows: list[tuple], least: int, top: int) -> list[tuple[str, str, str, str, int, int]]:
+    """Divergences of sources by exact fractions of whole numbers."""
+    held, counts, groups = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    for row in rows:
+        text, lang, source = (value or "" for value in row)
+        terms = [t.translate(lower) for t in re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text)]
+        groups[lang].add(source)
+        held[lang].update(set(terms))
+        counts[lang, source].update(terms)
+    out = []
+
+    def ranked(lang, source, part, values, limit=None):
+        order = sorted(values, key=lambda v: (-v[1], v[0].encode()))[:limit]
+        out.extend((lang, source, part, item, value, rank) for rank, (item, value) in enumerate(order, 1))
+
+    def apart(p, q):
+        return (p - q) * (p - q) // (p + q)
+
+    for lang, sources in groups.items():
+        kept = [t for t, n in held[lang].items() if n >= least]
+
+        def shares(own):
+            below = sum(own[t] for t in kept) + 2 * len(kept)
+            return {t: 1 + 1_000_000_000 * (own[t] + 2) // below for t in kept}
+
+        p = {s: shares(counts[lang, s]) for s in sources}
+        whole = shares(sum((counts[lang, s] for s in sources), Counter()))
+        for s in sources:
+            ranked(lang, s, "pair", [(o, sum(apart(p[s][t], p[o][t]) for t in kept)) for o in sources if o != s])
+            more = [t for t in kept if counts[lang, s][t] and p[s][t] > whole[t]]
+            ranked(lang, s, "term", [(t, apart(p[s][t], whole[t])) for t in more], top)
+    return out
+
+
+def near_vectors(rows: list[tuple], least: float) -> dict[int, tuple[int, int]]:
+    """Number of links and smallest connected id of each vector, from all pairs of a label."""
+    good = [
+        (i, label, v) for i, label, v in rows
+        if label is not None and v and all(x is not None and math.isfinite(x) for x in v) and any(v)
+    ]
+    links = {i: set() for i, _, _ in rows}
+    for place, (i, label, v) in enumerate(good):
+        for j, other, w in good[:place]:
+            if label == other and len(v) == len(w):
+                product = sum(a * b for a, b in zip(v, w))
+                if product / math.sqrt(sum(a * a for a in v)) / math.sqrt(sum(b * b for b in w)) >= least:
+                    links[i].add(j)
+                    links[j].add(i)
+    out = {}
+    for start in sorted(links):
+        waiting = [start] if start not in out else []
+        while waiting:
+            i = waiting.pop()
+            if i not in out:
+                out[i] = (len(links[i]), start)
+                waiting += links[i]
+    return out
