@@ -179,3 +179,45 @@ def near_vectors(rows: list[tuple], least: float) -> dict[int, tuple[int, int]]:
                 out[i] = (len(links[i]), start)
                 waiting += links[i]
     return out
+
+
+def repaired(turns: list[tuple]) -> tuple:
+    """Faults, cheapest edits and repaired text of one conversation of (turn, role, text)."""
+    rows = sorted(
+        ((turn is not None, turn or 0, " " if role is None else role, " " if text is None else text) for turn, role, text in turns),
+        key=lambda r: (r[0], r[1], r[2].encode(), r[3].encode()),
+    )
+    wanted, leads = {"": "u", "s": "u", "u": "a", "a": "u"}, {"u": "user", "a": "assistant"}
+    best = {"": (0, "", "")}
+    faults, seen = Counter(), set()
+
+    def reach(found, state, cost, audit, text):
+        if (cost, audit) < found.get(state, (math.inf, "", ""))[:2]:
+            found[state] = (cost, audit, text)
+
+    def with_inserts(found):
+        for _ in range(2):
+            for state, (cost, audit, text) in list(found.items()):
+                reach(found, wanted[state], cost + 5, audit + "I", text + f"\n{leads[wanted[state]]}:")
+        return found
+
+    for _, _, role, text in rows:
+        stripped = text.strip(" \t\n\x0b\f\r")
+        fault = "blank" if not stripped else "duplicate" if (role, text) in seen else "" if stripped[-1] in ".!?" else "truncated"
+        seen.add((role, text))
+        faults[fault] += 1
+        after = {}
+        for state, (cost, audit, so_far) in with_inserts(best).items():
+            reach(after, state, cost + 2, audit + "D", so_far)
+            if fault not in ("blank", "duplicate"):
+                extra = 5 * (fault == "truncated")
+                if role[:1] == wanted[state] or (role[:1] == "s" and state == ""):
+                    reach(after, role[:1], cost + extra, audit + "K", so_far + f"\n{role}:{text}")
+                reach(after, wanted[state], cost + 1 + extra, audit + "R", so_far + f"\n{leads[wanted[state]]}:{text}")
+        best = after
+    cost, audit, text = min(v for k, v in with_inserts(best).items() if k in ("", "a"))
+    numbers = {number for known, number, _, _ in rows if known}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    initials = [role[:1] for _, _, role, _ in rows]
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:]))
+    return gaps, faults["blank"], faults["duplicate"], faults["truncated"], illegal, cost, audit, digest(text[1:])
