@@ -14,11 +14,23 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from freshlane.operators import checks, forecast, gold, rebase, reports, silver, stats
-from freshlane.plans import incremental
+from freshlane.operators import (
+    backtest,
+    checks,
+    forecast,
+    gold,
+    reasons,
+    rebase,
+    reports,
+    silver,
+    stats,
+    unique_reports,
+    wastage_model,
+)
+from freshlane.plans import deliveries, incremental, weekly_update
 from freshlane.schemas import SILVER_COLUMNS
 from freshlane.session import configure, new_run_folder
 from freshlane.sources import csv_reports, layers, publish, topic
@@ -29,7 +41,7 @@ from freshlane.sources.layers import (
     read_table,
     refresh_layer,
 )
-from freshlane.streaming import bronze_to_silver, topic_ingest
+from freshlane.streaming import alerts, bronze_to_silver, topic_ingest
 
 log = logging.getLogger(__name__)
 
@@ -484,3 +496,73 @@ def gold_duplicate_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published weekly table keeping only the latest copy of each week."""
     return reports.gold_latest(_tables(spark, tables_dir)("gold_metrics"))
+
+
+def gold_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update the published weekly table: only new and changed weeks are rolled up again."""
+    t = _tables(spark, tables_dir)
+    work = new_run_folder(spark, "gold_incremental")
+    update = weekly_update.update_weekly(t("silver_reports"), t("gold_metrics"), work, _run_clock(), **PUBLISHED)
+    log.info("gold_incremental kept %d weekly rows, rebuilt %d and dropped %d weeks", update.kept, update.rebuilt, update.dropped)
+    return update.published
+
+
+# --- forecasts and models -----------------------------------------------------
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's forecast from what was known then, and what happened in the week after."""
+    t = _tables(spark, tables_dir)
+    path = f"{new_run_folder(spark, 'forecast_backtest')}/forecasts"
+    seen = Observation()
+    judged = backtest.forecast_backtest(t("silver_reports"))
+    judged.observe(seen, F.avg(F.abs("error")).alias("error"), F.count("error").alias("weeks")).write.parquet(path)
+    log.info("forecast_backtest: mean absolute error %s over %d weeks", seen.get["error"], seen.get["weeks"])
+    return spark.read.parquet(path)
+
+
+def score_wastage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each report's wastage percent by a model of older reports, which is saved for new ones."""
+    stored = _tables(spark, tables_dir)("silver_reports")
+    work = new_run_folder(spark, "wastage_model")
+    model = wastage_model.fit_wastage_model(stored)
+    model.save(f"{work}/model")
+    scored = wastage_model.predict(model, stored)
+    seen = Observation()
+    missed = F.when(~F.col("is_training"), F.col("predicted_percent") - F.col("actual_percent").cast("double"))
+    scored.observe(seen, F.sqrt(F.avg(missed * missed)).alias("error"), F.count(missed).alias("rows")).write.parquet(f"{work}/scores")
+    log.info("wastage_model %s/model: root mean squared error %s over %d later reports", work, seen.get["error"], seen.get["rows"])
+    return spark.read.parquet(f"{work}/scores")
+
+
+# --- reports that arrive more than once -----------------------------------------
+
+def bronze_unique_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw row for each report, written beside the raw layer with a list of the rows left out."""
+    stored = _tables(spark, tables_dir)("bronze_reports")
+    work = new_run_folder(spark, "bronze_unique_reports")
+    unique_reports.report_copies(stored).write.parquet(f"{work}/copies")
+    copies = spark.read.parquet(f"{work}/copies")
+    removed = append_layer(copies.where("id <> kept_id").select("id", "kept_id"), f"{work}/removed", "removed")
+    written = append_layer(unique_reports.unique_reports(stored, copies), f"{work}/bronze_reports", "unique")
+    log.info("bronze_unique_reports kept %d rows and left out %d", written, removed)
+    return spark.read.parquet(f"{work}/bronze_reports")
+
+
+def csv_deliveries_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each delivery of report files once; returns the ledger of files."""
+    t = _tables(spark, tables_dir)
+    ledger = deliveries.load_deliveries(t("report_csv"), t("bronze_reports"), new_run_folder(spark, "csv_deliveries_load"))
+    return ledger.drop("fingerprint", "load")
+
+
+def wastage_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vegetable and stated reason: reports that name it and the kilograms they wasted."""
+    return reasons.wastage_reasons(_tables(spark, tables_dir)("report_csv"))
+
+
+def wastage_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into alerts, one for each distinct message with high wastage."""
+    configure(spark)
+    work = new_run_folder(spark, "wastage_alerts_stream")
+    alerts.alerts_stream(spark, _topic_source(tables_dir), f"{work}/alerts", f"{work}/checkpoint", FILES_PER_BATCH)
+    return spark.read.parquet(f"{work}/alerts")

@@ -8,6 +8,7 @@ projection (no shuffle), so files load in parallel on every executor.
 from __future__ import annotations
 
 import csv
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,7 +69,12 @@ def _header_columns(cells: DataFrame) -> list[str]:
     return [c for c in cells.columns if c not in ("source_file", "line_number")]
 
 
-def parsed_cells(cells: DataFrame, date_format: str | None = None) -> DataFrame:
+def line_key(cells: DataFrame) -> Column:
+    """Digest of all cells of a line as written; null and empty cells differ, file and line number play no part."""
+    return F.md5(raw_json(_header_columns(cells)))
+
+
+def parsed_cells(cells: DataFrame, date_format: str | Sequence[str] | None = None) -> DataFrame:
     """Cells with missing markers nulled, plus parsed date, numbers and per-cell errors.
 
     Adds ``_date``, one ``_n_<field>`` per number field, ``_bad_<field>``
@@ -97,7 +103,7 @@ def parsed_cells(cells: DataFrame, date_format: str | None = None) -> DataFrame:
     )
 
 
-def unparsable_cells(cells: DataFrame, date_format: str | None = None) -> DataFrame:
+def unparsable_cells(cells: DataFrame, date_format: str | Sequence[str] | None = None) -> DataFrame:
     """One row per (line, column) whose cell is present but cannot be parsed."""
     parsed = parsed_cells(cells, date_format).where(~F.col("_ok"))
     fields = [c[len("_bad_"):] for c in parsed.columns if c.startswith("_bad_")]
@@ -118,7 +124,7 @@ def raw_json(columns) -> Column:
 
 
 def bronze_rows(cells: DataFrame, first_id: int = 1, loaded_at: Column | None = None,
-                date_format: str | None = None) -> DataFrame:
+                date_format: str | Sequence[str] | None = None) -> DataFrame:
     """Bronze rows for the lines whose cells all parse; dates are yyyy-MM-dd unless ``date_format`` says otherwise.
 
     ``id`` is unique and at least ``first_id``; text cells are copied
