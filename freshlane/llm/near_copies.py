@@ -5,33 +5,39 @@ given share of their union. Groups are connected through links.
 
 1. Documents with equal sets form one class; only one of each goes on.
 2. A class's signature has 64 coordinates. Its document is posted under each
-   (coordinate, value) pair. Linked documents agree in at least ``MATCHES`` of them
-   but for a chance of about one in 23,000, so a class with fewer shared postings
-   is skipped, and the others are read from the rarest posting on, only as far as a
-   partner with enough agreement must have turned up. Common passages fill the
-   longest postings, which this leaves unread.
-3. Postings name a leader, the member whose values are the most common. Members and
-   leaders make neighbourhoods, which hold every possible link.
+   (coordinate, value) pair. Linked documents agree in at least a number of
+   coordinates that follows from the share, but for a chance of one in 20,000. So a
+   class with fewer shared postings is skipped, and the others are read from the rarest
+   posting on, only as far as a partner with enough agreement must have turned up.
+   Common passages fill the longest postings, which this leaves unread.
+3. Agreeing coordinates are counted for pairs of a posting, and pairs with enough of them
+   make neighbourhoods: first every member with the posting's leader, then the members
+   that are still apart from most of the posting with all of it, in tiles of bounded size.
+   Documents that merely share a passage stay apart here.
 4. Links are confirmed on whole sets: first between each member and its
    neighbourhood's leader, then for the members that this leaves out, against the
-   rest in tiles of bounded size. A tile reports how its members hang together,
-   not every pair.
+   rest, in tiles again. A tile reports how its members hang together, not every pair.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshlane.llm.common import map_batches, mix, run_hashes, stage, texts, word_hashes
+from freshlane.llm.common import map_batches, mix, run_hashes, sorted_groups, stage, texts, word_hashes
 from freshlane.llm.links import components
 
 COORDINATES = 64
-MATCHES = 38
+MISSED = 20_000
 TILE_DOCUMENTS = 256
+TILE_BYTES = 32 << 20
+TILE_POSTINGS = 1024
 FACTORS = np.random.default_rng(11).integers(1, 2**62, COORDINATES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -50,38 +56,127 @@ def signature(own: np.ndarray) -> np.ndarray:
     return (mix(smallest) >> np.uint64(6) | np.arange(COORDINATES, dtype=np.uint64) << np.uint64(58)).view(np.int64)
 
 
+def matches_for(percent: int) -> int:
+    """Coordinates in which all but one in ``MISSED`` pairs at the threshold agree."""
+    share, below = percent / 100, 0.0
+    for matches in range(COORDINATES + 1):
+        below += math.comb(COORDINATES, matches) * share**matches * (1 - share) ** (COORDINATES - matches)
+        if below > 1 / MISSED:
+            return max(matches, 1)
+    return COORDINATES
+
+
 def describe_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, number of shingles, 128-bit digest of the set, and signature of every document."""
+    """doc_id, number of shingles, 128-bit digest of the set, signature and its lowest bytes, for every document."""
 
     def convert(rows: dict[str, list]) -> dict[str, object]:
         sets = [shingles(text, size) for text in rows["text"]]
+        signatures = [signature(s) if len(s) else np.empty(0, np.int64) for s in sets]
         digests = [np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64).tolist() for s in sets]
         return {
             "doc_id": rows["doc_id"], "n_shingles": list(map(len, sets)),
             "high": [d[0] for d in digests], "low": [d[1] for d in digests],
-            "tokens": [signature(s) if len(s) else [] for s in sets],
+            "tokens": signatures, "sketch": [s.astype(np.uint8).tobytes() for s in signatures],
         }
 
-    return map_batches(texts(docs), convert, "doc_id long, n_shingles long, high long, low long, tokens array<long>")
+    return map_batches(
+        texts(docs), convert, "doc_id long, n_shingles long, high long, low long, tokens array<long>, sketch binary"
+    )
+
+
+def as_bytes(sketches: pa.ChunkedArray | list[bytes]) -> np.ndarray:
+    """Sketches as a matrix, one row each."""
+    return np.frombuffer(b"".join(sketches if isinstance(sketches, list) else sketches.to_pylist()), np.uint8).reshape(-1, COORDINATES)
 
 
-def neighbourhoods(classes: DataFrame) -> DataFrame:
-    """member and hood (its smallest member) of all classes that may have a partner, with its weight."""
+def in_tiles(members: DataFrame, asks: Column, asking: Column, blocks: Column) -> DataFrame:
+    """Members dealt to tiles (i, j) so that each that asks meets every other one of its group.
+
+    Those that ask are split into ``asking`` blocks and all members into ``blocks``; ``asker``
+    tells in which role a member comes to a tile.
+    """
+    def deal(role: str, count: Column) -> Column:
+        return F.pmod(F.xxhash64("member", F.lit(role)), count)
+
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    ask = members.where(asks).select("*", F.lit(True).alias("asker"), deal("asks", asking).alias("i"), every(blocks).alias("j"))
+    met = members.select("*", F.lit(False).alias("asker"), every(asking).alias("i"), deal("met", blocks).alias("j"))
+    return ask.unionByName(met)
+
+
+def posting_edges(matches: int):
+    """Edges a, b that join the groups of a tile's members whose sketches agree often enough."""
+
+    def edges(tile: pa.Table) -> pa.RecordBatch | None:
+        asker = tile.column("asker").to_numpy()
+        member, group = tile.column("member").to_numpy(), tile.column("group").to_numpy()
+        sketch = as_bytes(tile.column("sketch"))
+        ask, met = np.flatnonzero(asker), np.flatnonzero(~asker)
+        agree = np.zeros((len(ask), len(met)), np.uint8)
+        for own, other in zip(sketch[ask].T, sketch[met].T):
+            agree += own[:, None] == other
+        left, right = np.nonzero((agree >= matches) & (group[ask, None] != group[met]))
+        if not len(left):
+            return None
+        # One edge for each member that asks and each group that it meets.
+        _, first = np.unique(np.stack([left, group[met][right]]), axis=1, return_index=True)
+        return pa.RecordBatch.from_arrays([pa.array(member[ask][left[first]]), pa.array(member[met][right[first]])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, ["token", "i", "j"]):
+            found = edges(tile)
+            if found is not None:
+                yield found
+
+    return run
+
+
+def neighbourhoods(classes: DataFrame, matches: int) -> DataFrame:
+    """member and hood (its smallest member) of all classes with a partner that agrees in enough coordinates, and weight."""
     postings = classes.select("member", F.explode("tokens").alias("token"))
     common = postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     shared = (
         postings.join(common, "token").groupBy("member")
         .agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("held"), F.sum("n").alias("weight"))
-        .where(F.size("held") >= MATCHES)
+        .where(F.size("held") >= matches)
     )
     read = stage(
-        shared.select("member", "weight", F.explode(F.slice("held", F.lit(1), F.size("held") - MATCHES + 1)["token"]).alias("token")),
+        shared.select("member", "weight", F.explode(F.slice("held", F.lit(1), F.size("held") - matches + 1)["token"]).alias("token")),
         "postings",
     )
     leaders = read.groupBy("token").agg(F.max(F.struct("weight", "member")).alias("top"), F.count("*").alias("n")).where("n > 1")
-    edges = read.join(leaders, "token").select(F.col("member").alias("a"), F.col("top.member").alias("b"))
+    led = stage(read.join(leaders, "token").select("token", "member", F.col("top.member").alias("leader")), "led")
+
+    def agreeing(rows: dict[str, list]) -> dict[str, object]:
+        enough_agree = (as_bytes(rows["sketch"]) == as_bytes(rows["other"])).sum(1) >= matches
+        return {"a": np.array(rows["member"])[enough_agree], "b": np.array(rows["leader"])[enough_agree]}
+
+    sketches = classes.select("member", "sketch")
+    pairs = (
+        led.where("member <> leader").select("member", "leader").distinct().join(sketches, "member")
+        .join(sketches.select(F.col("member").alias("leader"), F.col("sketch").alias("other")), "leader")
+    )
+    with_leader = stage(map_batches(pairs, agreeing, "a long, b long"), "agreeing")
+    joined = components(with_leader).withColumnRenamed("node", "member")
+    placed = led.join(joined, "member", "left").select("token", "member", F.coalesce("component", "member").alias("group"))
+    # Members of a posting that are joined already need not meet; the others meet all of it.
+    groups = placed.groupBy("token", "group").agg(F.count("*").alias("n"))
+    apart = groups.groupBy("token").agg(
+        F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("size"), F.count("*").alias("groups")
+    ).where("groups > 1 and size > 2")
+    asking, size = F.col("size") - F.col("main.n"), F.col("size")
+    open_postings = placed.join(apart, "token").select(
+        "token", "member", "group", (F.col("group") != F.col("main.group")).alias("asks"),
+        F.ceil(asking / TILE_POSTINGS).alias("asking"), F.ceil(size / TILE_POSTINGS).alias("blocks"),
+    ).join(sketches, "member")
+    tiles = in_tiles(open_postings, F.col("asks"), F.col("asking"), F.col("blocks")).select(
+        "token", "i", "j", "member", "group", "sketch", "asker"
+    ).repartition("token", "i", "j").sortWithinPartitions("token", "i", "j")
+    across = stage(tiles.mapInArrow(posting_edges(matches), "a long, b long"), "across")
     weights = read.select(F.col("member").alias("node"), "weight").distinct()
-    return components(edges).join(weights, "node").select(
+    return components(with_leader.unionByName(across)).join(weights, "node").select(
         F.col("node").alias("member"), F.col("component").alias("hood"), "weight"
     )
 
@@ -150,14 +245,17 @@ def confirm_links(docs: DataFrame, hoods: DataFrame, size: int, percent: int) ->
     judged = stage(
         map_batches(sets.join(led, "hood"), to_leader, "member long, hood long, leader long, n long, near boolean"), "judged"
     )
-    left_out = judged.where("not near").groupBy("hood").agg(F.count("*").alias("others"))
-    blocks = F.ceil(F.col("n") / TILE_DOCUMENTS)
-    rest = judged.join(left_out, "hood").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("member"), blocks))
-    # Members not linked with the leader meet every block; the others are only met.
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    asking = rest.where("not near").select("member", "near", "hood", F.col("block").alias("i"), F.explode(every).alias("j"))
-    met = rest.select("member", "near", "hood", F.explode(every).alias("i"), F.col("block").alias("j"))
-    tiles = asking.unionByName(met).distinct().join(sets.select("member", "grams"), "member")
+    held = judged.join(sets.select("member", F.length("grams").alias("bytes")), "member")
+    # A tile is bounded in documents and in bytes.
+    blocks = [
+        F.greatest(F.ceil(F.count_if(which) / TILE_DOCUMENTS), F.ceil(F.sum(F.when(which, F.col("bytes"))) / TILE_BYTES)).alias(name)
+        for name, which in (("asking", ~F.col("near")), ("blocks", F.lit(True)))
+    ]
+    left_out = held.groupBy("hood").agg(*blocks).where("asking > 0")
+    rest = judged.join(left_out, "hood").select("member", "near", "hood", "asking", "blocks")
+    tiles = in_tiles(rest, ~F.col("near"), F.col("asking"), F.col("blocks")).select("member", "near", "hood", "i", "j").distinct().join(
+        sets.select("member", "grams"), "member"
+    )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.select(["member", "near", "grams"])
@@ -185,9 +283,9 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     usable = described.where("n_shingles > 0 and doc_id is not null")
     firsts = usable.groupBy("high", "low").agg(F.min("doc_id").alias("member"))
     classes = (
-        usable.join(firsts, ["high", "low"]).where("doc_id = member").select("member", "tokens").dropDuplicates(["member"])
+        usable.join(firsts, ["high", "low"]).where("doc_id = member").select("member", "tokens", "sketch").dropDuplicates(["member"])
     )
-    hoods = stage(neighbourhoods(classes), "neighbourhoods")
+    hoods = stage(neighbourhoods(classes, matches_for(percent)), "neighbourhoods")
     groups = components(confirm_links(docs, hoods, size, percent))
     named = firsts.join(groups.withColumnRenamed("node", "member"), "member", "left").select(
         "high", "low", F.coalesce("component", "member").alias("component_id")

@@ -96,3 +96,19 @@ def test_empty_tables(spark, documents):
     assert near_copies.group_near_copies(docs).count() == 0
     assert contamination.find_leaks(docs, items).count() == 0
     assert contamination.keep_uncontaminated(documents(["a text"]), items).count() == 1
+
+
+def test_links_below_the_usual_threshold(documents):
+    """Overlaps around 60 % are found when half is enough."""
+    texts = [" ".join(prose(1000 + i // 2, 300)[(i % 2) * 70 : 300]) for i in range(200)]
+    rows = near_copies.group_near_copies(documents(texts), 5, 50).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain.near_copies(dict(enumerate(texts)), 5, 50)
+
+
+def test_shared_passages_make_no_neighbourhoods(documents):
+    """Documents that have most of their passages in common with some others, but few with any one of them."""
+    pool = [" ".join(prose(2000 + i, 60)) for i in range(60)]
+    texts = [" ".join(random.Random(i).sample(pool, 8) + prose(3000 + i, 120)) for i in range(600)]
+    described = near_copies.describe_sets(documents(texts), 5).withColumnRenamed("doc_id", "member")
+    hoods = near_copies.neighbourhoods(described.select("member", "tokens", "sketch"), near_copies.matches_for(80))
+    assert hoods.count() < 30
