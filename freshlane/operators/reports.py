@@ -19,7 +19,6 @@ from freshlane import rules
 from freshlane.functions.dates import week_start
 from freshlane.functions.numbers import exact_mean, round_mean
 from freshlane.schemas import D5, D8, D22
-from freshlane.session import checkpoint_root
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -263,14 +262,15 @@ def wastage_kpis(silver: DataFrame) -> DataFrame:
     return _kpi_row(agg)
 
 
-def _kpi_row(agg: DataFrame) -> DataFrame:
-    """The business KPIs from one row of mean, maximum and cost over positive wastage."""
+def _kpi_row(agg: DataFrame, *others: str) -> DataFrame:
+    """The business KPIs from one row of mean, maximum and cost over positive wastage, with its ``others``."""
     has_mean = F.coalesce(F.col("_mean"), F.lit(0.0)) != 0.0
     return agg.select(
         F.when(has_mean, F.col("_mean")).otherwise(F.lit(0.0)).alias("avg_wastage_percent"),
         F.when(has_mean, F.col("_max")).cast(D5).alias("max_wastage_percent"),
         F.when(has_mean, F.coalesce(F.col("_cost"), F.lit(0).cast(D22)))
         .otherwise(F.lit(0).cast(D22)).try_cast(D22).alias("total_wastage_cost"),
+        *others,
     )
 
 
@@ -306,46 +306,42 @@ KPI_SCHEMA = T.StructType([
 def kpi_snapshot(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """All monitoring gauges as (metric, label, value) rows, built afresh.
 
-    The cleaned layer's values are read once, into sums per vegetable; its gauges
-    are taken from that small table.
+    The cleaned layer's values are read once, into sums per vegetable, and those are
+    combined into one row that holds all of its gauges.
     """
-    checkpoint_root(silver.sparkSession)
     pct = F.col("wastage_percent")
     positive = F.when(pct > 0, pct)
     items = silver.groupBy("vegetable").agg(
         exact_mean(F.sum(pct), F.count(pct)).cast("double").alias("avg_wastage"),
         F.sum(positive).alias("positive"), F.count(positive).alias("positive_rows"),
         F.max(positive).alias("highest"), F.sum(F.when(pct > 0, F.col("total_wastage_cost"))).alias("cost"),
-    ).checkpoint()
+    )
+    # Highest mean first; vegetables without a mean come before all others.
+    order = F.struct(F.col("avg_wastage").isNotNull().alias("known"), (-F.col("avg_wastage")).alias("below"), "vegetable")
     # The sum keeps its first type, so that the mean has as many places as one taken directly.
     total = F.sum("positive").cast(items.schema["positive"].dataType)
     overall = items.agg(
         exact_mean(total, F.sum("positive_rows")).cast("double").alias("_mean"),
         F.max("highest").alias("_max"), F.sum("cost").alias("_cost"),
+        F.slice(F.sort_array(F.collect_list(order)), 1, 3).alias("_top"),
     )
     counts = layer_counts(bronze, silver, gold).select(
         F.concat(F.col("layer"), F.lit("_layer_row_count")).alias("metric"),
         F.lit(None).cast("string").alias("label"),
         F.col("row_count").cast("double").alias("value"),
     )
-    kpis = _kpi_row(overall).select(
-        F.explode(F.array(
-            F.struct(F.lit("total_wastage_percentage").alias("metric"),
-                     F.col("avg_wastage_percent").cast("double").alias("value")),
-            F.struct(F.lit("avoidable_loss_cost").alias("metric"),
-                     F.col("total_wastage_cost").cast("double").alias("value")),
-        )).alias("kv")
-    ).select(
-        F.col("kv.metric").alias("metric"),
-        F.lit(None).cast("string").alias("label"),
-        F.col("kv.value").alias("value"),
-    )
-    top = _highest(items, 3).select(
-        F.lit("top_vegetable_wastage").alias("metric"),
-        F.col("vegetable").alias("label"),
-        F.col("avg_wastage").alias("value"),
-    )
-    return counts.unionByName(kpis).unionByName(top)
+    def gauge(metric: str, label: Column, value: Column) -> Column:
+        return F.struct(F.lit(metric).alias("metric"), label.cast("string").alias("label"), value.cast("double").alias("value"))
+
+    highest = F.transform("_top", lambda item: gauge("top_vegetable_wastage", item["vegetable"], -item["below"]))
+    gauges = _kpi_row(overall, "_top").select(F.explode(F.concat(
+        F.array(
+            gauge("total_wastage_percentage", F.lit(None), F.col("avg_wastage_percent")),
+            gauge("avoidable_loss_cost", F.lit(None), F.col("total_wastage_cost")),
+        ),
+        highest,
+    )).alias("gauge"))
+    return counts.unionByName(gauges.select("gauge.*"))
 
 
 def price_anomaly_weekly(silver: DataFrame) -> DataFrame:

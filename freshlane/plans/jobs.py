@@ -458,22 +458,21 @@ def bronze_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the three layer tables with comments and load the given layers into them.
+    """Create the three layer tables with comments over the given files, and drop them again.
 
-    Returns one row per table: its column count and the rows loaded.
+    Returns one row per table: its column count and its rows. No file is copied or changed.
     """
-    t = _tables(spark, tables_dir)
+    configure(spark)
     work = new_run_folder(spark, "create_layers")
     database = "freshlane_" + work.rsplit("-", 1)[-1]
-    columns = layers.create_layers(spark, work, database)
-    loaded = []
-    for table in ("bronze_reports", "silver_reports", "gold_metrics"):
-        layers.conform(t(table), table).write.insertInto(f"{database}.{table}")
-        loaded.append(spark.table(f"{database}.{table}").agg(
-            F.lit(table).alias("table"), F.count(F.lit(1)).alias("rows_loaded")))
-    counts = loaded[0].unionByName(loaded[1]).unionByName(loaded[2])
-    per_table = columns.groupBy("table").agg(F.count(F.lit(1)).alias("columns"))
-    return per_table.join(counts, "table")
+    existing = {table: layers.table_path(tables_dir, table) for table in layers.LAYER_SCHEMAS}
+    try:
+        columns = layers.create_layers(spark, work, database, existing=existing)
+        per_table = {row.table: row["count"] for row in columns.groupBy("table").count().collect()}
+        rows = [(table, per_table[table], spark.table(f"{database}.{table}").count()) for table in existing]
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+    return spark.createDataFrame(rows, "table string, columns long, rows_loaded long")
 
 
 def price_anomaly_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:

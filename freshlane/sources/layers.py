@@ -182,14 +182,16 @@ def _quote(text: str) -> str:
 
 
 def create_layers(spark: SparkSession, location: str, database: str = "freshlane",
-                  replace: bool = False) -> DataFrame:
+                  replace: bool = False, existing: dict[str, str] | None = None) -> DataFrame:
     """Create the bronze, silver and gold tables, with comments, if absent.
 
-    ``replace=True`` drops existing tables first.  Returns one row per
+    ``replace=True`` drops existing tables first.  ``existing`` names folders of Parquet
+    files that a table is laid over as they are; other tables start empty.  Returns one row per
     created column: table, column, type and comment.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}/{database}.db'")
     for table, (spec, comment) in LAYER_SPECS.items():
+        folder = (existing or {}).get(table, f"{location.rstrip('/')}/{database}.db/{table}")
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
         cols = ",\n  ".join(
@@ -197,7 +199,7 @@ def create_layers(spark: SparkSession, location: str, database: str = "freshlane
         )
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{table} (\n  {cols}\n) USING parquet "
-            f"COMMENT '{_quote(comment)}' LOCATION '{location.rstrip('/')}/{database}.db/{table}'"
+            f"COMMENT '{_quote(comment)}' LOCATION '{_quote(folder)}'"
         )
     rows = []
     for table in LAYER_SPECS:

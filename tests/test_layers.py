@@ -6,7 +6,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from freshlane.functions.text import normalize_missing
-from freshlane.sources.layers import create_layers, refresh_layer, stamp_rows
+from freshlane.plans import jobs
+from freshlane.sources.layers import LAYER_SCHEMAS, create_layers, refresh_layer, stamp_rows, table_path
 
 
 def test_stamp_rows_fills_silver_defaults(spark):
@@ -36,6 +37,21 @@ def test_create_layers_has_typed_commented_columns(spark):
     assert again.count() == 67
 
 
+def test_layers_over_existing_files(spark, small_dir):
+    """The tables read the given files as they are, in the declared types, and leave nothing behind."""
+    existing = {name: table_path(small_dir, name) for name in LAYER_SCHEMAS}
+    create_layers(spark, tempfile.mkdtemp(prefix="freshlane-layers-"), "layers_over_files", existing=existing)
+    for name, path in existing.items():
+        given, table = spark.read.parquet(path), spark.table(f"layers_over_files.{name}")
+        assert table.schema.simpleString() == LAYER_SCHEMAS[name].simpleString()
+        assert table.exceptAll(given.select(*table.columns)).isEmpty() and table.count() == given.count()
+    spark.sql("DROP DATABASE layers_over_files CASCADE")
+    databases = spark.sql("SHOW DATABASES").count()
+    found = {row.table: row.rows_loaded for row in jobs.create_layers(spark, small_dir).collect()}
+    assert found == {name: spark.read.parquet(path).count() for name, path in existing.items()}
+    assert spark.sql("SHOW DATABASES").count() == databases
+
+
 def test_refresh_swaps_the_whole_table(spark):
     root = tempfile.mkdtemp(prefix="freshlane-refresh-")
     first, n1 = refresh_layer(spark.range(5).withColumn("report_date", F.current_date()), root, "t_swap")

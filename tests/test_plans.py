@@ -47,4 +47,5 @@ def test_approximate_description_reads_the_table_once(spark, small_dir):
 def test_kpi_snapshot_reads_cleaned_values_once(spark, small_dir):
     b, s = read_table(spark, small_dir, "bronze_reports"), read_table(spark, small_dir, "silver_reports")
     plan = _plan(reports.kpi_snapshot(b, s, s), "simple")
-    assert "wastage_percent" not in "".join(line for line in plan.splitlines() if "FileScan" in line), plan
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("wastage_percent" in line for line in scans) == 1, plan
