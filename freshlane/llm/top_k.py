@@ -1,9 +1,9 @@
 """Exact top-k search over vectors by inner product.
 
-Queries are handled in blocks of bounded size. Every task multiplies the block
-with tiles of its candidates, keeps the best k of each tile and folds them into
-one list a query. The lists of all tasks are then merged in a tree: first within
-groups of tasks, then across them.
+Queries are dealt to blocks and candidates to shards, both bounded in bytes. Every task
+multiplies a block with a shard tile by tile, keeps the best k of each tile and folds them
+into one list a query. The lists of all shards are then merged in a tree: first within
+groups of shards, then across them.
 
 Components are scaled and rounded down to integers, so scores are exact and ties
 are real; they go to the smaller id.
@@ -11,20 +11,19 @@ are real; they go to the smaller id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Queries multiplied at once with a batch of candidates.
-TILE = 1024
+# Queries and candidates of one matrix product.
+QUERY_TILE, CANDIDATE_TILE = 1024, 8192
 # Below every score but safe to negate: a vector is not its own neighbour.
 NOBODY = -(2**63 - 1)
-CANDIDATES_PER_TASK = 8192
-QUERIES_PER_BLOCK = 50_000
+# Components of a shard or block, eight bytes each.
+SHARD_NUMBERS = 4 << 20
 GROUPS = 16
 
 
@@ -62,38 +61,37 @@ def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left @ right.T).astype(np.int64) if bound < 2**53 else left.astype(np.int64) @ right.astype(np.int64).T
 
 
-def search_block(
-    candidates: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int
-) -> DataFrame:
-    """Each task's best k candidates for every query of a block with vectors of one length."""
-    shared = candidates.sparkSession.sparkContext.broadcast((query_ids, queries))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, matrix = shared.value
-        tops: list[tuple[np.ndarray, np.ndarray] | None] = [None] * -(-len(own) // TILE)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids = batch.column("vec_id").to_numpy()
-            order = np.argsort(ids, kind="stable")
-            ids = ids[order]
-            vectors = batch.column("vector").flatten().to_numpy().reshape(len(ids), -1)[order]
-            for number in range(len(tops)):
-                rows = slice(number * TILE, (number + 1) * TILE)
-                scores = products(matrix[rows], vectors)
-                scores[own[rows, None] == ids] = NOBODY
+def search_shard(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The best k candidates of a shard for every query of a block."""
+
+    def matrix(rows: pa.Table, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        part = rows.slice(low, high - low).combine_chunks()
+        return part.column("vec_id").to_numpy(), part.column("vector").combine_chunks().flatten().to_numpy().reshape(part.num_rows, -1)
+
+    def run(candidates: pa.Table, queries: pa.Table) -> pa.Table:
+        candidates = candidates.sort_by("vec_id")
+        parts = []
+        for low in range(0, queries.num_rows if candidates.num_rows else 0, QUERY_TILE):
+            own, asked = matrix(queries, low, low + QUERY_TILE)
+            top = None
+            for start in range(0, candidates.num_rows, CANDIDATE_TILE):
+                ids, vectors = matrix(candidates, start, start + CANDIDATE_TILE)
+                scores = products(asked, vectors)
+                scores[own[:, None] == ids] = NOBODY
                 found = best_of_tile(scores, ids, k)
-                tops[number] = fold(tops[number], found, k) if tops[number] else found
-        for number, top in enumerate(tops):
-            if top is not None:
-                scores, found = top
-                real = scores != NOBODY
-                ids = np.repeat(own[number * TILE : (number + 1) * TILE], scores.shape[1]).reshape(scores.shape)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[real]) for x in (ids, found, scores)], ["query_id", "vec_id", "score"]
-                )
+                top = fold(top, found, k) if top else found
+            scores, found = top
+            real = scores != NOBODY
+            query = np.nonzero(real)[0]
+            keys = queries.column("key").slice(low, QUERY_TILE).to_numpy()
+            parts.append(pa.table({"query_id": own[query], "key": keys[query], "vec_id": found[real], "score": scores[real]}))
+        if not parts:
+            return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "key", "vec_id", "score", "shard")})
+        lists = pa.concat_tables(parts)
+        shard = candidates.column("shard")[0].as_py()
+        return lists.append_column("shard", pa.array(np.full(lists.num_rows, shard, np.int64)))
 
-    return candidates.mapInArrow(run, "query_id long, vec_id long, score long")
+    return run
 
 
 def top_k(
@@ -103,27 +101,36 @@ def top_k(
     """The k best other vectors of every query: query_id, rank from 1, vec_id, score.
 
     ``is_query`` is a condition on ``vec_id``. Vectors are compared with those of their own
-    length. A repeated id is one query for each distinct vector and never finds itself.
+    length. A repeated id is one query, with a list of its own, for each distinct vector,
+    and never finds itself.
     """
-    vectors = whole_vectors(vectors, id_column, vector_column, scale)
-    queries = vectors.where(is_query).distinct()
-    sizes = vectors.groupBy(F.size("vector").alias("n")).agg(F.count("*"), F.count_if(F.expr(is_query))).collect()
-    found = []
-    for length, count, asked in sizes:
-        candidates = vectors.where(F.size("vector") == length).repartition(max(1, -(-count // CANDIDATES_PER_TASK)))
-        blocks = -(-asked // QUERIES_PER_BLOCK)
-        for block in range(blocks):
-            part = queries.where(
-                (F.size("vector") == length) & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)
-            ).toArrow()
-            matrix = part.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, length)
-            found.append(search_block(candidates, part.column("vec_id").to_numpy(), matrix, k))
-    if not found:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    lists = reduce(DataFrame.unionByName, found).withColumn("branch", F.spark_partition_id() % GROUPS)
+    vectors = whole_vectors(vectors, id_column, vector_column, scale).withColumn("length", F.size("vector"))
+
+    def parts(count: Column) -> Column:
+        return F.ceil(count * F.col("length") / SHARD_NUMBERS)
+
+    # One short row for each length that occurs.
+    sizes = vectors.groupBy("length").agg(
+        parts(F.count("*")).alias("shards"), parts(F.count_if(F.expr(is_query))).alias("blocks")
+    ).where("blocks > 0")
+    placed = vectors.join(F.broadcast(sizes), "length")
+    candidates = placed.withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    )
+    queries = placed.where(is_query).distinct().withColumns(
+        {"key": F.xxhash64("vector"), "block": F.pmod(F.xxhash64("vec_id"), "blocks")}
+    ).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
+    tile = ["length", "shard", "block"]
+    # Columns of their own, since both sides come from one table.
+    asked = queries.select(*(F.col(name).alias(name) for name in (*tile, "vec_id", "key", "vector")))
+    lists = (
+        candidates.select(*tile, "vec_id", "vector").groupBy(*tile)
+        .cogroup(asked.groupBy(*tile))
+        .applyInArrow(search_shard(k), "query_id long, key long, vec_id long, score long, shard long")
+    ).withColumn("branch", F.col("shard") % GROUPS)
     order = F.desc("score"), F.asc("vec_id")
-    within = Window.partitionBy("query_id", "branch").orderBy(*order)
-    across = Window.partitionBy("query_id").orderBy(*order)
+    within = Window.partitionBy("query_id", "key", "branch").orderBy(*order)
+    across = Window.partitionBy("query_id", "key").orderBy(*order)
     merged = lists.withColumn("rank", F.row_number().over(within)).where(F.col("rank") <= k)
     return (
         merged.withColumn("rank", F.row_number().over(across)).where(F.col("rank") <= k)

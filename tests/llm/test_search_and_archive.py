@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from freshlane.llm import top_k, web_archive
 from tests.llm import plain
 
@@ -10,7 +12,10 @@ def vectors_table(spark, vectors):
     return spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>").repartition(3)
 
 
-def test_top_lists(spark):
+@pytest.mark.parametrize("numbers", [top_k.SHARD_NUMBERS, 50])
+def test_top_lists(spark, monkeypatch, numbers):
+    """In one shard and block, and in many."""
+    monkeypatch.setattr(top_k, "SHARD_NUMBERS", numbers)
     chance = random.Random(5)
     vectors = {i: [chance.choice([-1.5, 0.0, 0.013, 1.0, 2.25]) for _ in range(4)] for i in range(300)}
     vectors |= {300: None, 301: [1.0, None, 0.0, 0.0], 302: [float("nan")] * 4, 303: [float("inf"), 0.0, 0.0, 0.0], 320: [0.0] * 4, 340: vectors[0]}
@@ -26,6 +31,13 @@ def test_fewer_vectors_than_k_and_none(spark):
     assert top_k.top_k(vectors_table(spark, vectors).where("false"), "vec_id % 20 = 0").count() == 0
 
 
+def test_repeated_query_has_a_list_for_each_vector(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (0, [0.0, 1.0]), (1, [2.0, 1.0]), (2, [1.0, 3.0]), (3, [5.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = top_k.top_k(table, "vec_id = 0", 1, scale=1.0).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 2), (0, 1, 2, 3)]
+
+
 def test_archive_round_trip(spark, tmp_path):
     long, other = "<p>" + "é" * 600, "x" * 999
     pages = {1: long, 2: long, 9: long, 3: other, 4: other, 5: None, 6: "", 7: "\r\n\r\nWARC/1.1\r\n", 8: "z" * 3_000_000, 10: "y" * 1000, 11: "y" * 1000}
