@@ -1,6 +1,5 @@
 """Whole corpus jobs and the pipeline over small tables."""
 
-import os
 import zlib
 
 import pytest
