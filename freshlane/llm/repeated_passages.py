@@ -7,7 +7,10 @@ grouped exactly:
 1. Every window has an anchor: the run of eight words in it with the smallest
    hash. Equal windows have equal anchors, and neighbouring windows share one,
    so a sketch of anchors counts a fourteenth as many things and still never
-   underestimates a window. Each partition fills its own sketch; they are merged.
+   underestimates a window. Each partition counts its anchors' cells, and the
+   shuffle merges these counts. The sketch is a table of the cells in use, dealt
+   by cell, so its width grows with the corpus and no task or broadcast holds it
+   whole. As width costs no memory, one wide row does the work of several.
 2. Windows whose anchor may be repeated are counted exactly by 128-bit hash.
    Those that turn out to be alone are few; they go back to their document.
 3. Every document drops the words under its remaining windows.
@@ -16,8 +19,6 @@ grouped exactly:
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,9 @@ from pyspark.sql import functions as F
 from freshlane.llm.common import map_batches, mix, run_hashes, stage, texts, word_hashes
 
 ANCHOR_WORDS = 8
-ROWS = 3
-SLICES = 64
-# Memory of the merged sketch, one bit a cell. Beyond it more windows are grouped exactly; none is lost.
-MAX_SKETCH_BYTES = 32 << 20
+# A text has about one anchor for so many bytes; the sketch has so many cells for each.
+ANCHOR_BYTES = 90
+CELLS = 64
 MULTIPLIER = pow(0xD6E8FEB86659FD93, 1, 1 << 64)
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
@@ -51,82 +51,86 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def anchors(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every run of ANCHOR_WORDS words, and where each window's anchor starts."""
+    """Hash of each window's anchor, and where it starts (the leftmost of equal ones)."""
     size = min(ANCHOR_WORDS, length)
-    runs = run_hashes(hashes[:, 0], size)
-    spans = np.lib.stride_tricks.sliding_window_view(runs, length - size + 1)
-    return runs, np.arange(len(spans)) + spans.argmin(axis=1)
+    least = run_hashes(hashes[:, 0], size)
+    place = np.arange(len(least))
+    reach, wanted = 1, length - size + 1
+    while reach < wanted:  # the smallest of twice as many runs in each step
+        step = min(reach, wanted - reach)
+        later = least[step:] < least[:-step]
+        least = np.where(later, least[step:], least[:-step])
+        place = np.where(later, place[step:], place[:-step])
+        reach += step
+    return least, place
+
+
+def cells(values: np.ndarray, bits: int) -> np.ndarray:
+    """The cell of each anchor in a sketch of 2^bits cells."""
+    return (mix(values + np.uint64(1)) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def among(values: np.ndarray, chosen: list[int] | None) -> np.ndarray:
+    """True where a value is one of the chosen."""
+    if not chosen:
+        return np.zeros(len(values), bool)
+    known = np.sort(np.array(chosen, np.int64))
+    at = np.searchsorted(known, values)
+    at[at == len(known)] = 0
+    return known[at] == values
+
+
+def sketch_bits(docs: DataFrame) -> int:
+    """Log2 of the sketch's width for these texts."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return int(np.clip(np.ceil(np.log2(size / ANCHOR_BYTES * CELLS + 1)), 16, 62))
+
 
+def arrow_id(docs: DataFrame) -> pa.DataType:
+    """Arrow type of the documents' key."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
 
-def cells(values: np.ndarray, bits: int) -> Iterator[np.ndarray]:
-    """The cell of each value in every row of the sketch."""
-    for row in range(ROWS):
-        yield (mix(values + np.uint64(row + 1)) >> np.uint64(64 - bits)).astype(np.int64)
 
+def repeated_cells(docs: DataFrame, length: int, bits: int) -> DataFrame:
+    """For each document with any (``owner``), the ``cells`` of its anchors that the sketch counts twice or more."""
+    kind, id_type = docs.schema["doc_id"].dataType.simpleString(), arrow_id(docs)
 
-def sketch_repeats(docs: DataFrame, length: int) -> tuple[np.ndarray, int]:
-    """Merged count-min sketch as one bit a cell, set where the count is two or more; and log2 of its width."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # about one anchor for every 90 bytes of text, and eight cells for each
-    bits = int(np.clip(np.ceil(np.log2(size / 90 * 8 + 1)), 16, np.log2(MAX_SKETCH_BYTES * 8 / ROWS) // 1))
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ROWS, 1 << bits), np.uint8)
-        used = False
-        for batch in batches:
-            found = []
-            for text in batch.column("text").to_pylist():
-                words = text.encode().split()
-                if len(words) >= length:
-                    runs, starts = anchors(word_hashes(words), length)
-                    found.append(runs[np.unique(starts)])
-            if found:
-                used = True
-                for row, cell in enumerate(cells(np.concatenate(found), bits)):
-                    where, times = np.unique(cell, return_counts=True)
-                    counts[row, where] = np.minimum(counts[row, where] + np.minimum(times, 2), 2)
-        if used:
-            for number, part in enumerate(counts.reshape(SLICES, -1)):
-                yield pa.RecordBatch.from_pydict({
-                    "slice": pa.array([number], pa.int32()),
-                    "once": [zlib.compress(np.packbits(part > 0).tobytes(), 1)],
-                    "twice": [zlib.compress(np.packbits(part > 1).tobytes(), 1)],
-                })
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for number, *parts in zip(*batch.to_pydict().values()):
-                once, twice = (np.frombuffer(zlib.decompress(p), np.uint8) for p in parts)
-                before = merged.get(number)
-                merged[number] = (once, twice) if before is None else (before[0] | once, before[1] | twice | (before[0] & once))
-        for number, (once, twice) in merged.items():
-            yield pa.RecordBatch.from_pydict({
-                "slice": pa.array([number], pa.int32()),
-                "once": [zlib.compress(once.tobytes(), 1)], "twice": [zlib.compress(twice.tobytes(), 1)],
-            })
-
-    schema = "slice int, once binary, twice binary"
-    filled = docs.select("text").mapInArrow(fill, schema)
-    # Two levels, so that no task merges the sketches of all partitions at once.
-    halfway = filled.repartition("slice", F.crc32("once") % 8).mapInArrow(merge, schema)
-    merged = halfway.repartition("slice").mapInArrow(merge, schema).select("slice", "twice").collect()
-    out = np.zeros((SLICES, (ROWS << bits) // SLICES // 8), np.uint8)
-    for number, twice in merged:
-        out[number] = np.frombuffer(zlib.decompress(twice), np.uint8)
-    return out.reshape(ROWS, -1), bits
-
-
-def maybe_repeated(hashes: np.ndarray, length: int, sketch: np.ndarray, bits: int) -> np.ndarray:
-    """True for each window whose anchor the sketch counts twice or more."""
-    runs, starts = anchors(hashes, length)
-    where = np.unique(starts)
-    often = np.ones(len(where), bool)
-    for row, cell in enumerate(cells(runs[where], bits)):
-        often &= (sketch[row, cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
-    marked = np.zeros(len(runs), bool)
-    marked[where] = often
-    return marked[starts]
+    def note(rows: dict[str, list]) -> dict[str, object]:
+        found, sizes = [np.empty(0, np.uint64)], np.zeros(len(rows["text"]), np.int64)
+        for number, text in enumerate(rows["text"]):
+            words = text.encode().split()
+            if len(words) >= length:
+                least, place = anchors(word_hashes(words), length)
+                found.append(least[np.flatnonzero(np.diff(place, prepend=-1))])
+                sizes[number] = len(found[-1])
+        owners = pa.array(rows["doc_id"], id_type).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+        return {"cell": pa.array(cells(np.concatenate(found), bits)), "owner": owners}
+
+    noted = stage(map_batches(docs, note, f"cell long, owner {kind}"), "anchor-cells")
+    # Written, so that the join below reads both sides from plain shuffles and can split a frequent cell.
+    often = stage(noted.groupBy("cell").count().where("count > 1").select("cell"), "repeated-cells")
+    return noted.join(often, "cell", "left_semi").groupBy("owner").agg(F.collect_set("cell").alias("cells"))
+
+
+def suspect_windows(docs: DataFrame, suspects: DataFrame, length: int, bits: int) -> DataFrame:
+    """128-bit hash (``low``, ``high``) and doc_id of every window whose anchor may be repeated."""
+    kind, id_type = docs.schema["doc_id"].dataType.simpleString(), arrow_id(docs)
+
+    def convert(rows: dict[str, list]) -> dict[str, object]:
+        found, sizes = [np.empty((0, 2), np.uint64)], np.zeros(len(rows["text"]), np.int64)
+        for number, (text, chosen) in enumerate(zip(rows["text"], rows["cells"])):
+            words = text.encode().split()
+            if len(words) >= length:
+                hashes = word_hashes(words)
+                found.append(window_hashes(hashes, length)[among(cells(anchors(hashes, length)[0], bits), chosen)])
+                sizes[number] = len(found[-1])
+        both = np.concatenate(found).view(np.int64)
+        owners = pa.array(rows["doc_id"], id_type).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+        return {"low": pa.array(both[:, 0]), "high": pa.array(both[:, 1]), "doc_id": owners}
+
+    held = docs.join(suspects, F.col("doc_id").eqNullSafe(F.col("owner"))).select("doc_id", "text", "cells")
+    return map_batches(held, convert, f"low long, high long, doc_id {kind}")
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
@@ -138,42 +142,26 @@ def drop_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     """
     docs = texts(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sketch, bits = sketch_repeats(docs, length)
-    shared = docs.sparkSession.sparkContext.broadcast(sketch)
-
-    def suspects(rows: dict[str, list]) -> dict[str, object]:
-        owners, found = [], [np.empty((0, 2), np.uint64)]
-        for number, text in enumerate(rows["text"]):
-            words = text.encode().split()
-            if len(words) >= length:
-                hashes = word_hashes(words)
-                often = maybe_repeated(hashes, length, shared.value, bits)
-                if often.any():
-                    found.append(window_hashes(hashes, length)[often])
-                    owners += [number] * len(found[-1])
-        both = np.concatenate(found).view(np.int64)
-        ids = pa.array(rows["doc_id"]).take(pa.array(owners, pa.int64()))
-        return {"low": pa.array(both[:, 0]), "high": pa.array(both[:, 1]), "doc_id": ids.cast(arrow_id)}
-
-    arrow_id = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
+    bits = sketch_bits(docs)
+    suspects = stage(repeated_cells(docs, length, bits), "suspects")
     alone = (
-        map_batches(docs, suspects, f"low long, high long, doc_id {kind}")
-        .groupBy("low", "high").agg(F.count("*").alias("n"), F.min("doc_id").alias("owner"))
-        .where("n = 1").groupBy("owner").agg(F.collect_list("low").alias("alone"))
+        suspect_windows(docs, suspects, length, bits)
+        .groupBy("low", "high").agg(F.count("*").alias("n"), F.min("doc_id").alias("single"))
+        .where("n = 1").groupBy("single").agg(F.collect_list("low").alias("alone"))
     )
-    alone = stage(alone, "single-windows")
+    marks = suspects.join(alone, F.col("owner").eqNullSafe(F.col("single")), "left").drop("single")
+    marks = stage(marks, "window-marks")
 
     def trim(rows: dict[str, list]) -> dict[str, object]:
         out: dict[str, list] = {"doc_id": rows["doc_id"], "n_words": [], "n_removed": [], "kept": [], "kept_sha256": []}
-        for text, single in zip(rows["text"], rows["alone"]):
+        for text, chosen, alone in zip(rows["text"], rows["cells"], rows["alone"]):
             words = text.encode().split()
             removed = 0
-            if len(words) >= length:
+            if chosen and len(words) >= length:
                 hashes = word_hashes(words)
-                often = maybe_repeated(hashes, length, shared.value, bits)
-                if often.any() and single:
-                    own = window_hashes(hashes, length)[:, 0].view(np.int64)
-                    often &= ~np.isin(own, np.array(single, np.int64))
+                often = among(cells(anchors(hashes, length)[0], bits), chosen)
+                if alone:
+                    often &= ~among(window_hashes(hashes, length)[:, 0].view(np.int64), alone)
                 if often.any():
                     edges = np.zeros(len(words) + 1, np.int64)
                     edges[: len(often)] += often
@@ -189,6 +177,6 @@ def drop_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
         return out
 
     return map_batches(
-        docs.join(alone, F.col("doc_id").eqNullSafe(F.col("owner")), "left").select("doc_id", "text", "alone"),
+        docs.join(marks, F.col("doc_id").eqNullSafe(F.col("owner")), "left").select("doc_id", "text", "cells", "alone"),
         trim, f"doc_id {kind}, n_words long, n_removed long, kept string, kept_sha256 string",
     )

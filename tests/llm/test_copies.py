@@ -38,6 +38,17 @@ def test_repeated_passages(documents, texts, length):
     assert all(r.kept_sha256 == plain.digest(r.kept) for r in rows)
 
 
+def test_few_other_windows_are_grouped(documents):
+    """The sketch lets hardly any window through that is not repeated, however many texts there are."""
+    shared = prose(1, 60)
+    for count in (50, 400):
+        docs = documents([" ".join(prose(100 + i, 700, 10**6) + shared * (i < 2)) for i in range(count)])
+        bits = repeated_passages.sketch_bits(docs)
+        suspects = repeated_passages.repeated_cells(docs, 35, bits)
+        sent = repeated_passages.suspect_windows(docs.select("doc_id", "text"), suspects, 35, bits).count()
+        assert 2 * 26 <= sent <= 2 * 94 + 0.04 * 700 * count
+
+
 @pytest.mark.parametrize("size,percent", [(4, 80), (5, 80)])
 def test_groups_of_near_copies(documents, texts, size, percent):
     rows = near_copies.group_near_copies(documents(texts), size, percent).collect()
