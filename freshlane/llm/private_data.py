@@ -6,7 +6,7 @@ digit, a phone number without a country code, an address written with "(at)")
 are judged by a classifier that needs no labelled data: pattern, gazetteer and
 context labelers vote on every candidate of the corpus, expectation-maximisation
 estimates how reliable each labeler is, and a logistic model of the candidate's
-own shape is trained on the resulting probabilities.
+evidence (its votes and its own shape) is trained on the resulting probabilities.
 
 Only counts of vote and shape combinations leave the tasks; their number is
 bounded by the labelers and shapes, not by the corpus.
@@ -48,6 +48,10 @@ CUES = {
 OTHER_NUMBERS = {"isbn", "order", "no", "no.", "nr", "nr.", "id", "version", "serial", "invoice", "#"}
 
 YES, NO, SILENT = 1, 0, -1
+# How often each labeler is right: assumed at first, worth TRUST_VOTES votes, and the most that is ever believed,
+# so that a cue can outweigh one wrong digit.
+LABELERS = {"format": 0.97, "layout": 0.8, "gazetteer": 0.9, "context": 0.97, "edges": 0.9}
+TRUST_VOTES = 20
 Span = tuple[str, int, int]
 
 
@@ -101,63 +105,65 @@ def candidates(text: str, known: dict[str, list[tuple[int, int]]]) -> Iterator[t
         groups = tuple(min(len(g), 9) for g in re.findall("[0-9]+", word)[:6])
         edges = text[start - 1 : start].strip(), text[end : end + 1].strip()
         votes = (
-            YES if valid else SILENT if kind == "email" else NO,  # format test
+            YES if valid else NO if kind == "card" else SILENT,  # format test
             YES if kind == "card" and groups in ((9,), (4, 4, 4, 4), (4, 6, 5)) and len(digits) in (15, 16)
             or kind == "phone" and groups[-1:] == (4,) or kind == "email" else NO,  # usual layout
-            (YES if digits.startswith(ISSUERS) else SILENT) if kind == "card"
+            (YES if digits.startswith(ISSUERS) else NO) if kind == "card"
             else (YES if word.lower().rstrip(")] ").endswith(DOMAIN_ENDINGS) else NO) if kind == "email" else SILENT,  # gazetteer
             YES if CUES[kind].intersection(w.strip(":,;") for w in before)
             else NO if OTHER_NUMBERS.intersection(w.strip(":,;") for w in before) else SILENT,  # context
             NO if any(e and e not in ".,;:!?()\"'|*&%$#" for e in edges) else SILENT,  # part of something longer
         )
-        shape = (kind, str(min(len(digits), 20)), str(min(len(groups), 5)), "edge" if any(edges) else "free",
-                 "issuer" if kind == "card" and digits.startswith(ISSUERS) else "-")
+        shape = (kind, str(min(len(digits), 20)), str(min(len(groups), 5)), "edge" if any(edges) else "free")
         yield span, votes, shape
 
 
 @dataclass
 class SpanModel:
-    """Labeler reliabilities by kind, and the weights of the final classifier's shape features."""
+    """Labeler reliabilities by kind, and the weights of the final classifier's features."""
 
     reliabilities: dict[str, np.ndarray] = field(default_factory=dict)
     weights: dict[str, float] = field(default_factory=dict)
 
-    def probability(self, shape: tuple) -> float:
-        """How likely a candidate of this shape is personal data."""
-        score = sum(self.weights.get(name, 0.0) for name in shape_features(shape))
+    def probability(self, votes: tuple, shape: tuple) -> float:
+        """How likely a candidate with these votes and this shape is personal data."""
+        score = sum(self.weights.get(name, 0.0) for name in features(votes, shape))
         return float(1 / (1 + np.exp(-score)))
 
 
-def shape_features(shape: tuple) -> list[str]:
-    """Names of the features that a shape switches on, the first being the kind's own bias."""
+def features(votes: tuple, shape: tuple) -> list[str]:
+    """Names of the features that a candidate switches on, the first being the kind's own bias."""
     kind, *rest = shape
-    return [kind, *(f"{kind}/{i}/{value}" for i, value in enumerate(rest))]
+    spoken = [f"{kind}/{name}/{vote}" for name, vote in zip(LABELERS, votes) if vote != SILENT]
+    return [kind, *spoken, *(f"{kind}/{i}/{value}" for i, value in enumerate(rest))]
 
 
 def estimate_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over vote patterns.
 
     Returns each pattern's probability of being personal data and, for class 0
-    and 1, how often each labeler votes no or yes when it speaks.
+    and 1, how often each labeler votes no or yes when it speaks. Well-formed
+    numbers being frequent says nothing for another one: in the result, the base rate counts only below one half.
     """
+    trust = np.array(list(LABELERS.values()))
     spoken = votes != SILENT
     share = np.where(spoken.any(1), ((votes == YES).sum(1) + 0.5) / (spoken.sum(1) + 1.0), 0.5)
     reliability = np.zeros((2, votes.shape[1], 2))
     for _ in range(rounds):
         for side, weight in enumerate(((1 - share) * counts, share * counts)):
             for vote in (NO, YES):
-                # prior counts: a labeler is taken to be right more often than wrong
-                reliability[side, :, vote] = weight @ (votes == vote) + (8.0 if vote == side else 2.0)
+                reliability[side, :, vote] = weight @ (votes == vote) + TRUST_VOTES * (trust if vote == side else 1 - trust)
         reliability /= reliability.sum(2, keepdims=True)
+        reliability = np.clip(reliability, 1 - trust[:, None], trust[:, None])
         prior = np.clip((share @ counts + 1) / (counts.sum() + 2), 0.05, 0.95)
-        odds = np.full(len(votes), np.log(prior / (1 - prior)))
+        odds = np.zeros(len(votes))
         for vote in (NO, YES):
             odds += (votes == vote) @ np.log(reliability[1, :, vote] / reliability[0, :, vote])
-        share = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return share, reliability
+        share = 1 / (1 + np.exp(-np.clip(odds + np.log(prior / (1 - prior)), -30, 30)))
+    return 1 / (1 + np.exp(-odds - min(0.0, np.log(prior / (1 - prior))))), reliability
 
 
-def fit_span_model(docs: DataFrame, rounds: int = 300) -> SpanModel:
+def fit_span_model(docs: DataFrame, rounds: int = 500) -> SpanModel:
     """Learn from the votes on all candidates of all texts; without candidates, nothing is added later."""
 
     def convert(rows: dict[str, list]) -> dict[str, object]:
@@ -176,12 +182,18 @@ def fit_span_model(docs: DataFrame, rounds: int = 300) -> SpanModel:
         own = sorted((r for r in rows if r["shape"][0] == kind), key=lambda r: (r["votes"], r["shape"]))
         counts = np.array([r["n"] for r in own], float)
         target, model.reliabilities[kind] = estimate_votes(np.array([r["votes"] for r in own]), counts)
-        names = sorted({name for r in own for name in shape_features(tuple(r["shape"]))})
-        x = np.array([[name in shape_features(tuple(r["shape"])) for name in names] for r in own], float)
-        weights = np.zeros(len(names))
+        held = [set(features(r["votes"], r["shape"])) for r in own]
+        names = sorted(set().union(*held))
+        x = np.array([[name in some for name in names] for some in held], float)
+        # Training starts from what the labelers' votes are worth, so that evidence too rare to learn from keeps its weight.
+        worth = np.log(model.reliabilities[kind][1] / model.reliabilities[kind][0])
+        known = {f"{kind}/{name}/{vote}": worth[i, vote] for i, name in enumerate(LABELERS) for vote in (NO, YES)}
+        start = np.array([known.get(name, 0.0) for name in names])
+        weights = start.copy()
+        weight = np.sqrt(counts) / np.sqrt(counts).sum()
         for _ in range(rounds):
             error = target - 1 / (1 + np.exp(-x @ weights))
-            weights += 0.5 * (x.T @ (error * counts) / counts.sum() - 1e-4 * weights)
+            weights += 0.5 * (x.T @ (error * weight) - 1e-4 * (weights - start))
         model.weights |= dict(zip(names, weights.tolist()))
     return model
 
@@ -193,7 +205,8 @@ def private_spans(text: str, model: SpanModel) -> tuple[dict[str, list[tuple[int
     known = format_spans(text)
     spans = {(kind, *span) for kind in KINDS for span in known[kind]}
     spans.update(
-        span for span, _, shape in candidates(text, known) if span not in spans and model.probability(shape) >= 0.5
+        span for span, votes, shape in candidates(text, known)
+        if span not in spans and model.probability(votes, shape) >= 0.5
     )
     return known, sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
