@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from freshlane.llm.common import map_batches, mix, stage, texts
 
 LENGTHS = (4, 5)
-MIN_TEXTS = 5
-MAX_FEATURES = 6000
 
 
 def ngrams(text: str) -> np.ndarray:
@@ -58,9 +56,13 @@ class NgramModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[self.features(text)].sum(), -40, 40))))
 
 
-def fit_ngram_model(sample: DataFrame, rounds: int = 200, penalty: float = 1e-3) -> NgramModel:
+def fit_ngram_model(
+    sample: DataFrame, rounds: int = 200, penalty: float = 1e-3, min_texts: int = 5, max_features: int = 6000
+) -> NgramModel:
     """Fit on rows of text and label (0 or 1).
 
+    The model knows the ``max_features`` n-grams that tell the labels apart best, among those
+    that at least ``min_texts`` texts of the sample hold. Null texts must be empty ones here.
     The sample's size bounds what reaches the driver: counts of the n-grams kept and,
     for each text, which of them it holds. One-sided or empty samples give a constant score.
     """
@@ -85,8 +87,8 @@ def fit_ngram_model(sample: DataFrame, rounds: int = 200, penalty: float = 1e-3)
     chosen = (
         map_batches(sample, count, "gram long, clean long, toxic long")
         .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(F.col("clean") + F.col("toxic") >= MIN_TEXTS).withColumn("ratio", ratio)
-        .orderBy(F.desc(F.abs("ratio") * F.sqrt(F.col("clean") + F.col("toxic"))), "gram").limit(MAX_FEATURES)
+        .where(F.col("clean") + F.col("toxic") >= min_texts).withColumn("ratio", ratio)
+        .orderBy(F.desc(F.abs("ratio") * F.sqrt(F.col("clean") + F.col("toxic"))), "gram").limit(max_features)
         .select("gram", "ratio").toPandas()
     )
     grams = chosen["gram"].to_numpy(np.int64).view(np.uint64)
@@ -133,7 +135,7 @@ def score_texts(docs: DataFrame, score: Callable[[str], float]) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, model: NgramModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, all columns included, whose text scores below the threshold."""
+    """The rows, all columns included, whose text scores below the threshold; null is judged as empty and stays null."""
 
     def keep(rows: dict[str, list]) -> dict[str, object]:
         good = [model.score(text or "") < threshold for text in rows["text"]]
