@@ -8,17 +8,26 @@ sent to them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshlane.functions.text import trim_spaces
 from freshlane.schemas import BRONZE_COLUMNS, NUMBER_FIELDS, TEXT_FIELDS
 
 
+def _content() -> list[Column]:
+    """What a report says; rows that agree in it are copies."""
+    return [F.col("report_date"), *(trim_spaces(F.col(c)).alias(c) for c in TEXT_FIELDS.values()), *map(F.col, NUMBER_FIELDS.values())]
+
+
+def distinct_reports(bronze: DataFrame) -> DataFrame:
+    """What each report says, once, with its lowest id; enough for cleaning, without the raw records."""
+    return bronze.groupBy(*_content()).agg(F.min("id").alias("id"))
+
+
 def report_copies(bronze: DataFrame) -> DataFrame:
     """id, kept_id (lowest id of the report) and copies, for rows of reports that are held more than once."""
-    content = F.struct("report_date", *(trim_spaces(F.col(c)).alias(c) for c in TEXT_FIELDS.values()), *NUMBER_FIELDS.values())
-    rows = bronze.select("id", content.alias("report"))
+    rows = bronze.select("id", F.struct(*_content()).alias("report"))
     repeated = rows.groupBy("report").agg(F.min("id").alias("kept_id"), F.count("*").alias("copies")).where("copies > 1")
     return rows.join(repeated, "report").select("id", "kept_id", "copies")
 
@@ -33,7 +42,11 @@ def unique_reports(bronze: DataFrame, copies: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) of the reduced raw layer.
 _REPORT = ", ".join(["report_date", *(f"trim({c}, ' ')" for c in TEXT_FIELDS.values()), *NUMBER_FIELDS.values()])
-UNIQUE_REPORTS_SQL = f"""
-SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY {_REPORT}) AS copies FROM bronze_reports)
-QUALIFY row_number() OVER (PARTITION BY {_REPORT} ORDER BY id) = 1
-"""
+
+
+def first_of_each_sql(source: str) -> str:
+    """Reference SQL (DuckDB) of the row with the lowest id of each report in ``source``."""
+    return f"SELECT * FROM {source} QUALIFY row_number() OVER (PARTITION BY {_REPORT} ORDER BY id) = 1"
+
+
+UNIQUE_REPORTS_SQL = first_of_each_sql(f"(SELECT *, count(*) OVER (PARTITION BY {_REPORT}) AS copies FROM bronze_reports)")

@@ -22,15 +22,18 @@ from freshlane.operators import (
     checks,
     forecast,
     gold,
+    names,
+    raw_fields,
     reasons,
     rebase,
     reports,
+    restatements,
     silver,
     stats,
     unique_reports,
     wastage_model,
 )
-from freshlane.plans import deliveries, incremental, weekly_update
+from freshlane.plans import deliveries, incremental, rebuild, weekly_update
 from freshlane.schemas import SILVER_COLUMNS
 from freshlane.session import configure, new_run_folder
 from freshlane.sources import csv_reports, layers, publish, topic
@@ -41,7 +44,7 @@ from freshlane.sources.layers import (
     read_table,
     refresh_layer,
 )
-from freshlane.streaming import alerts, bronze_to_silver, topic_ingest
+from freshlane.streaming import alerts, bronze_to_silver, prices, topic_ingest
 
 log = logging.getLogger(__name__)
 
@@ -565,3 +568,45 @@ def wastage_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_run_folder(spark, "wastage_alerts_stream")
     alerts.alerts_stream(spark, _topic_source(tables_dir), f"{work}/alerts", f"{work}/checkpoint", FILES_PER_BATCH)
     return spark.read.parquet(f"{work}/alerts")
+
+
+def latest_prices_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into a board of the latest prices per vegetable and district."""
+    configure(spark)
+    work = new_run_folder(spark, "latest_prices_stream")
+    prices.prices_stream(spark, _topic_source(tables_dir), f"{work}/prices", f"{work}/checkpoint", FILES_PER_BATCH)
+    return prices.price_board(spark, f"{work}/prices")
+
+
+def rebuild_from_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild all layers from report files and topic, each report once; returns the published weekly table."""
+    t = _tables(spark, tables_dir)
+    built = rebuild.rebuild_layers(t("report_csv"), t("report_messages"), new_run_folder(spark, "rebuild_from_sources"),
+                                   _run_clock(), **PUBLISHED)
+    log.info("rebuild_from_sources read %d records, accepted %d reports, rejected %d", built.raw, built.accepted, built.rejected)
+    return built.published
+
+
+# --- corrections of the raw layer -------------------------------------------------
+
+def bronze_fill_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with weather, transport cost, item type and the like taken from the record, written beside the raw layer."""
+    stored = _tables(spark, tables_dir)("bronze_reports")
+    path = f"{new_run_folder(spark, 'bronze_fill_from_raw')}/bronze_reports"
+    append_layer(raw_fields.fill_from_raw(stored), path, "filled")
+    return spark.read.parquet(path)
+
+
+def official_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each spelling of a vegetable or district with its official name; raw rows under these names are written beside the raw layer."""
+    stored = _tables(spark, tables_dir)("bronze_reports")
+    work = new_run_folder(spark, "official_names")
+    names.official_names(stored).write.parquet(f"{work}/names")
+    found = spark.read.parquet(f"{work}/names")
+    append_layer(names.with_official_names(stored, found), f"{work}/bronze_reports", "renamed")
+    return found
+
+
+def weekly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks that late reports changed: waste and risk level at the close of the week and now."""
+    return restatements.weekly_restatements(_tables(spark, tables_dir)("bronze_reports"))
