@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from freshlane.schemas import (
     TEXT_FIELDS,
     UNFILLED_BRONZE,
 )
+from freshlane.session import new_run_folder
 
 REPORT_HEADER = REPORT_FIELDS + EXTRA_REPORT_FIELDS
 
@@ -33,7 +33,8 @@ def csv_scan(spark: SparkSession, paths, header=REPORT_HEADER, multiline: bool =
     """Read report CSV files as text cells, selected by each file's own header names.
 
     Files may differ in columns and their order: a first pass finds their header
-    lines, and files with equal headers are read together.  Quotes are escaped by
+    lines and writes them to the shared folder, a second one reads the cells of all
+    files.  Only distinct headers pass through the driver.  Quotes are escaped by
     doubling, as spreadsheet exports write them.  ``multiline=True`` lets quoted
     cells span lines, but each file is then read by one task.  Every cell stays
     text; a header missing from a file gives null cells.  ``source_file`` is the
@@ -41,28 +42,31 @@ def csv_scan(spark: SparkSession, paths, header=REPORT_HEADER, multiline: bool =
     """
     path = F.col("_metadata.file_path")
     lines = spark.read.text(paths).where("_metadata.file_block_start = 0")
-    headers = (
-        lines.select(path.alias("file"), F.monotonically_increasing_id().alias("line"), "value")
-        .groupBy("file").agg(F.min_by("value", "line").alias("header"))
-        .groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    found = f"{new_run_folder(spark, 'csv_scan')}/headers"
+    (
+        lines.select(path.alias("source_file"), F.monotonically_increasing_id().alias("line"), "value")
+        .groupBy("source_file").agg(F.min_by("value", "line").alias("header")).write.parquet(found)
     )
-    groups = []
-    for line, files in headers:
-        names = next(csv.reader([line.removeprefix("\ufeff")]), [])
-        columns = [f"_c{i}" for i in range(len(names))]
-        cells = (
-            spark.read.schema(", ".join(f"{c} string" for c in columns) or "_c0 string")
-            .option("header", True).option("escape", '"').option("multiLine", multiline).csv(paths)
-            .where(path.isin(files))
-        )
-        place = {name.strip(): column for column, name in reversed(list(zip(columns, names)))}
-        groups.append(cells.select(
-            path.alias("source_file"), F.lit(None).cast("long").alias("line_number"),
-            *(F.col(place[h]).alias(h) if h in place else F.lit(None).cast("string").alias(h) for h in header),
-        ))
-    if not groups:
+    headers = spark.read.parquet(found)
+    names = {
+        line: [name.strip() for name in next(csv.reader([line.removeprefix("\ufeff")]), [])]
+        for (line,) in headers.select("header").distinct().collect()
+    }
+    if not names:
         return spark.createDataFrame([], "source_file string, line_number long, " + ", ".join(f"`{h}` string" for h in header))
-    return reduce(DataFrame.unionByName, groups)
+    width = max(1, *map(len, names.values()))
+    cells = (
+        spark.read.schema(", ".join(f"_c{i} string" for i in range(width)))
+        .option("header", True).option("escape", '"').option("multiLine", multiline).csv(paths)
+        .withColumn("source_file", path)
+    )
+    cells = cells.join(headers, "source_file") if len(names) > 1 else cells.withColumn("header", F.lit(next(iter(names))))
+
+    def cell(name: str) -> Column:
+        places = (F.when(F.col("header") == line, F.col(f"_c{own.index(name)}")) for line, own in names.items() if name in own)
+        return F.coalesce(*places, F.lit(None).cast("string"))
+
+    return cells.select("source_file", F.lit(None).cast("long").alias("line_number"), *(cell(h).alias(h) for h in header))
 
 
 def _header_columns(cells: DataFrame) -> list[str]:
