@@ -4,9 +4,10 @@ Every language keeps the terms that enough of its documents hold. A source gives
 them a smoothed share of its words, in billionths; shares are compared with those of the
 language and of its other sources by ``(p - q)^2 / (p + q)``, in whole numbers throughout.
 
-1. Each task folds whole documents into a hash table of stripes: a term leads to its
-   document frequency and to its count in each source. The table is spilled as rows
-   whenever it holds ``SPILL_CELLS`` counts, and at the end.
+1. Each task splits whole documents into terms and counts them in arrays, many documents
+   at once. Counts are merged into stripes, rows that lead from a term to its document
+   frequency and to its count in each source, whenever a task holds ``SPILL_CELLS`` of
+   them, and at the end.
 2. Stripes of one term are merged by key. A term sends one stripe for each spill, however
    many documents hold it, so neither a common word nor a large source makes a hot key.
 3. Divergences come straight from the merged stripes: a task adds up those of all pairs of
@@ -15,59 +16,95 @@ language and of its other sources by ``(p - q)^2 / (p + q)``, in whole numbers t
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshlane.llm.common import stage
 
-# Counts that a task holds before it spills them, about 150 bytes each.
+# Counts that a task holds before it spills them, about 200 bytes each while they are merged.
 SPILL_CELLS = 1_000_000
+# Texts are split into words in runs of whole documents of about this many bytes.
+RUN_BYTES = 4_000_000
 ROWS_PER_BATCH = 20_000
-# A source with this count of every term stands for the documents alone; real terms are not empty.
+# This term of every document stands for the document alone; real terms are not empty.
 NO_TERM = ""
 # Letters: A-Z in lower case and every byte of a character beyond ASCII; all else separates terms.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 STRIPES = "lang string, term string, documents long, counts map<string, long>"
 
 
-def fold_documents(batches: Iterator[pa.RecordBatch], spill_cells: int = SPILL_CELLS) -> Iterator[pa.RecordBatch]:
-    """Stripes of all documents of a task; ``None`` leads to a term's document frequency."""
-    held: defaultdict[str, defaultdict[bytes, dict]] = defaultdict(lambda: defaultdict(lambda: {None: 0}))
-    cells = 0
+def add_up(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, and the sum of each array over each of them."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], *(np.add.reduceat(value[order], first, dtype=np.int64) for value in values)
+
+
+def count_terms(words: pa.ListArray, groups: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
+    """Terms of each group of documents: term, group, occurrences and document frequency."""
+    terms = words.flatten().dictionary_encode()
+    document = np.repeat(np.arange(len(words)), np.diff(words.offsets))
+    cells = (groups[document] * len(terms.dictionary) + terms.indices.to_numpy()) * len(words) + document
+    cells, n = np.unique(cells, return_counts=True)
+    cells, n, documents = add_up(cells // len(words), n, np.ones_like(n))
+    group, term, n, documents = (x.astype(np.int32) for x in (*np.divmod(cells, len(terms.dictionary)), n, documents))
+    return pa.DictionaryArray.from_arrays(term, terms.dictionary), group, n, documents
+
+
+def merge_counts(held: list[tuple], groups: list[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+    """Stripes from counts of terms in groups, which are pairs of language and source."""
+    terms, *numbers = zip(*held)
+    chunks = pa.chunked_array(terms).unify_dictionaries().chunks
+    words = chunks[0].dictionary
+    group, n, documents = map(np.concatenate, numbers)
+    langs, sources = (pa.array(names, pa.string()).dictionary_encode() for names in zip(*groups))
+    cells = langs.indices.to_numpy().astype(np.int64)[group] * len(words)
+    cells += np.concatenate([chunk.indices for chunk in chunks])
+    cells, n, documents = add_up(cells * len(groups) + group, n, documents)
+    stripe, group = np.divmod(cells, len(groups))
+    first = np.flatnonzero(np.diff(stripe, prepend=-1))
+    lang, term = np.divmod(stripe[first], len(words))
+    columns = [
+        langs.dictionary.take(pa.array(lang)), words.take(pa.array(term)), pa.array(np.add.reduceat(documents, first)),
+        pa.MapArray.from_arrays(
+            np.append(first, len(stripe)).astype(np.int32), sources.dictionary.take(sources.indices.take(pa.array(group))), n
+        ),
+    ]
+    rows = pa.RecordBatch.from_arrays(columns, ["lang", "term", "documents", "counts"])
+    for low in range(0, rows.num_rows, ROWS_PER_BATCH):
+        yield rows.slice(low, ROWS_PER_BATCH)
 
-    def spill() -> Iterator[pa.RecordBatch]:
-        rows = [(lang, term, stripe) for lang, stripes in held.items() for term, stripe in stripes.items()]
-        held.clear()
-        for low in range(0, len(rows), ROWS_PER_BATCH):
-            part = rows[low : low + ROWS_PER_BATCH]
-            columns = [
-                pa.array([lang for lang, _, _ in part]), pa.array([term.decode() for _, term, _ in part]),
-                pa.array([stripe.pop(None) for _, _, stripe in part], pa.int64()),
-                pa.array([list(stripe.items()) for _, _, stripe in part], pa.map_(pa.string(), pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "documents", "counts"])
 
+def fold_documents(batches: Iterator[pa.RecordBatch], spill_cells: int = SPILL_CELLS) -> Iterator[pa.RecordBatch]:
+    """Stripes of all documents of a task; each text starts with a separator, so that its first term is ``NO_TERM``."""
+    known: dict[tuple[str, str], int] = {}
+    held: list[tuple] = []
+    cells = 0
     for batch in batches:
-        for text, lang, source in zip(*(batch.column(name).to_pylist() for name in ("text", "lang", "source"))):
-            stripes = held[lang]
-            stripes[NO_TERM.encode()][source] = 0
-            for term, count in Counter(text.encode().translate(LETTERS).split()).items():
-                stripe = stripes[term]
-                stripe[None] += 1
-                if source in stripe:
-                    stripe[source] += count
-                else:
-                    stripe[source] = count
-                    cells += 1
+        if not batch.num_rows:
+            continue
+        text = batch.column("text")
+        _, starts, data = text.buffers()
+        letters = pa.py_buffer(data.to_pybytes().translate(LETTERS))
+        text = pa.Array.from_buffers(text.type, len(text), [None, starts, letters], offset=text.offset)
+        pairs = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
+        groups = np.array([known.setdefault(pair, len(known)) for pair in pairs])
+        runs = np.cumsum(pc.binary_length(text).to_numpy().astype(np.int64)) // RUN_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1), len(text)]
+        for low, high in zip(cuts, cuts[1:]):
+            held.append(count_terms(pc.ascii_split_whitespace(text[low:high]), groups[low:high]))
+            cells += len(held[-1][0])
             if cells >= spill_cells:
-                yield from spill()
-                cells = 0
-    yield from spill()
+                yield from merge_counts(held, list(known))
+                held, cells = [], 0
+    if held:
+        yield from merge_counts(held, list(known))
 
 
 def merge_stripes(stripes: DataFrame, least: int) -> DataFrame:
@@ -145,10 +182,12 @@ def audit_sources(docs: DataFrame, least: int = 10, top: int = 10) -> DataFrame:
     each. A term needs ``least`` documents of its language to be kept.
     """
     columns = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("text", "lang", "source")]
+    # The separator in front makes NO_TERM a term of every document.
+    columns[0] = F.concat(F.lit(" "), columns[0]).alias("text")
     stripes = docs.select(*columns).mapInArrow(fold_documents, STRIPES)
     merged = stage(merge_stripes(stripes, least), "stripes")
     by_source = merged.select("lang", "term", F.explode("counts").alias("source", "n")).groupBy("lang", "source").agg(
-        F.sum("n").alias("total")
+        F.sum(F.when(F.col("term") != NO_TERM, F.col("n")).otherwise(0)).alias("total")
     )
     kept = merged.groupBy("lang").agg(F.count_if(F.col("term") != NO_TERM).alias("terms"))
     # A language's sources fit in one row: the result has a row for every pair of them.

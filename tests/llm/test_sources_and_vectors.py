@@ -1,8 +1,11 @@
 """Source divergences and near copies among vectors against plain versions."""
 
 import random
+from collections import Counter
+from time import process_time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from freshlane.llm import divergence, vector_copies
@@ -31,6 +34,53 @@ def test_source_divergences(sourced, monkeypatch, spill):
         assert sorted(map(tuple, found.collect())) == sorted(plain.source_audit(rows, least, 10))
 
 
+def word_batches(documents: int, length: int) -> list[pa.RecordBatch]:
+    chance = random.Random(3)
+    words = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20_000)]
+    rows = [
+        {"text": f" {' '.join(words[int(chance.random() ** 4 * 20_000)] for _ in range(length))} ", "lang": f"l{i % 2}", "source": f"s{i % 5}"}
+        for i in range(documents)
+    ]
+    return [pa.RecordBatch.from_pylist(rows[low : low + 200]) for low in range(0, documents, 200)]
+
+
+@pytest.mark.parametrize("run", [1, 2000, divergence.RUN_BYTES])
+def test_folded_counts_do_not_depend_on_runs(monkeypatch, run):
+    monkeypatch.setattr(divergence, "RUN_BYTES", run)
+    batches = word_batches(250, 30)
+    counts, documents = Counter(), Counter()
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        words = Counter(row["text"].encode().translate(divergence.LETTERS).decode().split())
+        documents.update((row["lang"], word) for word in words)
+        counts.update({(row["lang"], word, row["source"]): n for word, n in words.items()})
+    found, held = Counter(), Counter()
+    for stripe in (stripe for part in divergence.fold_documents(iter(batches), 300) for stripe in part.to_pylist()):
+        if stripe["term"] != divergence.NO_TERM:
+            held[stripe["lang"], stripe["term"]] += stripe["documents"]
+            found.update({(stripe["lang"], stripe["term"], source): n for source, n in stripe["counts"]})
+    assert found == counts and held == documents
+
+
+def test_folding_costs_less_than_counting_word_by_word():
+    batches = word_batches(600, 1000)
+
+    def seconds(work) -> float:
+        start = process_time()
+        work()
+        return process_time() - start
+
+    def by_word() -> None:
+        counts = {}
+        for batch in batches:
+            for text, lang, source in zip(*(column.to_pylist() for column in batch.columns)):
+                for term, n in Counter(text.encode().translate(divergence.LETTERS).split()).items():
+                    counts[lang, term, source] = counts.get((lang, term, source), 0) + n
+
+    assert min(seconds(lambda: list(divergence.fold_documents(iter(batches)))) for _ in range(5)) < min(
+        seconds(by_word) for _ in range(5)
+    )
+
+
 def test_shares_do_not_overflow():
     counts, total = np.array([5 * 10**12, 0, 3]), np.array([7 * 10**12, 9, 8 * 10**13])
     want = [1 + 10**9 * (int(c) + 2) // (int(n) + 2 * 50) for c, n in zip(counts, total)]
